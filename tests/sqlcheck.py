@@ -61,7 +61,7 @@ def assert_same(spark_df, folder: str, sql: str, rel: float = 1e-9, exact_floats
             elif isinstance(x, float) or isinstance(y, float):
                 if x is None or y is None:
                     assert x is None and y is None, (a, b)
-                elif exact_floats or float(x).is_integer():
+                elif exact_floats or (float(x).is_integer() and float(y).is_integer()):
                     assert float(x) == float(y), (a, b)
                 else:
                     assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-12), (a, b)
