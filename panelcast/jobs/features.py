@@ -22,7 +22,7 @@ def hash_encode_regions(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_hot_regions(spark: SparkSession, folder: str) -> DataFrame:
     """Position of each panel region in its one-hot vector and the vector width."""
-    return feat.category_positions(Inputs(spark, folder).panel, "provincia")
+    return feat.category_positions(Inputs(spark, folder).stable_panel, "provincia")
 
 
 ONE_HOT_REGIONS_SQL = PANEL_BASE + """
@@ -47,7 +47,7 @@ LABEL_ENCODE_SQL = with_(CLEAN_CASES_CTE) + " UNION ALL ".join(
 
 def split_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Training months up to the cutoff and test months after, with the test share."""
-    panel = Inputs(spark, folder).panel
+    panel = Inputs(spark, folder).stable_panel
     out = feat.split_by_date(panel, panel_month("fecha"), preset.TRAIN_START, preset.TRAIN_CUTOFF)
     counts = out.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("split") == "test", 1)).alias("t")).first()
     share = counts["t"] / counts["n"] if counts["n"] else None
@@ -64,7 +64,7 @@ FROM s"""
 
 def split_random(spark: SparkSession, folder: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Seeded random split with exactly ceil(0.3 n) test rows."""
-    panel = Inputs(spark, folder).panel.select("fecha", "provincia")
+    panel = Inputs(spark, folder).stable_panel.select("fecha", "provincia")
     return feat.split_random(panel, ["fecha", "provincia"], preset.TEST_SIZE, seed)
 
 
@@ -82,7 +82,7 @@ FROM panel"""
 
 def expanding_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Five expanding folds of the panel in (month, region) order."""
-    panel = Inputs(spark, folder).panel.select("fecha", "provincia")
+    panel = Inputs(spark, folder).stable_panel.select("fecha", "provincia")
     out = feat.expanding_folds(panel, [F.col("fecha"), F.col("provincia")], F.col("fecha"), preset.N_FOLDS)
     return out.select("fold", "fecha", "provincia", "role")
 

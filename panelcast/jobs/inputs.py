@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import preset
 from ..plans import cleaning, panel
+from ..session import stable
 from ..sources.tables import read_raw
 
 
@@ -84,6 +85,11 @@ class Inputs:
     def panel(self) -> DataFrame:
         return panel.incidence_panel(self.measures(), self.population)
 
+    @cached_property
+    def stable_panel(self) -> DataFrame:
+        """The panel written once to the checkpoint folder, for jobs that read it many times."""
+        return stable(self.panel)
+
     def panel_extended(self) -> DataFrame:
         means = preset.PANEL_MEANS + preset.PANEL_EXTRA_MEANS
         out = panel.incidence_panel(self.measures(means), self.population, means)

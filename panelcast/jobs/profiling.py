@@ -101,7 +101,7 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Ten equal-width bins of the incidence rate."""
-    return prof.histogram(Inputs(spark, folder).panel, preset.RATE, 10)
+    return prof.histogram(Inputs(spark, folder).stable_panel, preset.RATE, 10)
 
 
 HISTOGRAM_SQL = PANEL_BASE + """,
@@ -138,7 +138,7 @@ BOXPLOT_STATS_SQL = with_(CLEAN_WEATHER_CTE) + " UNION ALL ".join(
 
 def kernel_density(spark: SparkSession, folder: str) -> DataFrame:
     """Gaussian kernel density of the incidence rate on 200 grid points."""
-    return prof.kernel_density(Inputs(spark, folder).panel, preset.RATE, 200, 3.0)
+    return prof.kernel_density(Inputs(spark, folder).stable_panel, preset.RATE, 200, 3.0)
 
 
 KERNEL_DENSITY_SQL = PANEL_BASE + """,

@@ -48,16 +48,29 @@ def work_root(spark: SparkSession) -> str:
     folder every executor can reach).  Only when the session names none,
     as in local tests, a fresh local folder is created and registered.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="panelcast-")
         spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def stable(df):
+    """Cut the lineage of a small, reused intermediate table.
+
+    A reliable checkpoint writes it to the shared checkpoint folder, so
+    later actions (and recomputation after a lost executor) read it back
+    instead of re-running the plan that built it.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the shared work folder."""
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
