@@ -101,7 +101,7 @@ def monthly_rates(panel: DataFrame) -> DataFrame:
 
 
 def regular_rates(inp: Inputs) -> DataFrame:
-    return ts.regularize_months(monthly_rates(inp.panel), ["provincia"], "fecha", [preset.RATE])
+    return ts.regularize_months(monthly_rates(inp.stable_panel), ["provincia"], "fecha", [preset.RATE])
 
 
 def regularize_months(spark: SparkSession, folder: str) -> DataFrame:

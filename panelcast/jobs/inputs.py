@@ -18,11 +18,21 @@ from ..session import stable
 from ..sources.tables import read_raw
 
 
+_PANELS: dict = {}
+
+
 class Inputs:
+    """Raw tables of ``folder`` and the tables derived from them."""
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
 
+    @staticmethod
+    def use_panel(spark: SparkSession, folder: str, panel_df: DataFrame) -> None:
+        """Serve an already materialised panel (e.g. a stored stage output) for ``folder``."""
+        _PANELS[(spark.sparkContext.applicationId, folder)] = panel_df
+
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.folder, name)
 
@@ -88,7 +98,8 @@ class Inputs:
     @cached_property
     def stable_panel(self) -> DataFrame:
         """The panel written once to the checkpoint folder, for jobs that read it many times."""
-        return stable(self.panel)
+        stored = _PANELS.get((self.spark.sparkContext.applicationId, self.folder))
+        return stored if stored is not None else stable(self.panel)
 
     def panel_extended(self) -> DataFrame:
         means = preset.PANEL_MEANS + preset.PANEL_EXTRA_MEANS

@@ -63,14 +63,32 @@ def work_root(spark: SparkSession) -> str:
 def stable(df):
     """Cut the lineage of a small, reused intermediate table.
 
-    A reliable checkpoint writes it to the shared checkpoint folder, so
-    later actions (and recomputation after a lost executor) read it back
-    instead of re-running the plan that built it.
+    The table is written once as Parquet below the shared checkpoint folder
+    and read back, so later actions (and recomputation after a lost
+    executor) read those files instead of re-running the plan that built it.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = fresh_folder(df.sparkSession, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the shared work folder."""
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it lives."""
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
