@@ -41,7 +41,7 @@ clean_cases AS (
 )"""
 
 _FILL = preset.WEATHER_FILL_COLUMNS
-_TIE = ", ".join(f"{c} ASC NULLS FIRST" for c in _FILL)
+_TIE = "concat_ws(chr(2), " + ", ".join(f"coalesce(CAST({c} AS VARCHAR), chr(1))" for c in _FILL) + ")"
 
 
 def _filled_cte(name: str, partition: str, order: str) -> str:
@@ -88,9 +88,9 @@ def _typed_cte(src: str, name: str) -> str:
 )"""
 
 
-CLEAN_WEATHER_CTE = (_filled_cte("weather_filled", "indicativo", f"fecha ASC, {_TIE}")
+CLEAN_WEATHER_CTE = (_filled_cte("weather_filled", "indicativo", f"concat_ws(chr(2), fecha, {_TIE})")
                      + "," + _typed_cte("weather_filled", "clean_weather"))
-CLEAN_WEATHER_UNKEYED_CTE = (_filled_cte("weather_filled_unkeyed", "", f"file_name ASC, fecha ASC, {_TIE}")
+CLEAN_WEATHER_UNKEYED_CTE = (_filled_cte("weather_filled_unkeyed", "", f"concat_ws(chr(2), file_name, fecha, {_TIE})")
                              + "," + _typed_cte("weather_filled_unkeyed", "clean_weather_unkeyed"))
 
 CODED_WEATHER_CTE = """

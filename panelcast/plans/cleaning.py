@@ -19,9 +19,16 @@ from ..operators.aggregates import column_modes
 from ..operators.fill import fill_gaps
 from ..operators.relational import join_lookup, union_distinct
 
-# Order of a station's rows: by day, then by the readings themselves so that
-# two different rows of one day are always taken in the same order.
-WEATHER_TIEBREAK = list(preset.WEATHER_FILL_COLUMNS)
+# Two different readings of one station and day are taken in the order of
+# their content, so the fill never depends on how rows arrive.  The whole
+# order is one string: the day, then the readings joined by \x02 with \x01
+# standing for a missing reading (both sort below any real character, so the
+# string orders field by field).
+NULL_MARK, SEPARATOR = "\x01", "\x02"
+
+
+def tiebreak_key(cols=tuple(preset.WEATHER_FILL_COLUMNS)):
+    return F.concat_ws(SEPARATOR, *[F.coalesce(F.col(c).cast("string"), F.lit(NULL_MARK)) for c in cols])
 
 
 def clean_cases(cases: DataFrame, *more: DataFrame) -> DataFrame:
@@ -52,10 +59,14 @@ def fill_weather(raw: DataFrame, keyed: bool = True) -> DataFrame:
     """
     cols = list(preset.WEATHER_FILL_COLUMNS)
     if keyed:
-        return fill_gaps(raw, cols, keys=["indicativo"], order_by=["fecha"] + WEATHER_TIEBREAK,
-                         bucket=F.substring("fecha", 1, 7))
-    return fill_gaps(raw, cols, keys=[], order_by=["file_name", "fecha"] + WEATHER_TIEBREAK,
-                     bucket=F.concat_ws("|", "file_name", F.substring("fecha", 1, 7)))
+        keyed_rows = raw.withColumn("_order", F.concat_ws(SEPARATOR, "fecha", tiebreak_key()))
+        out = fill_gaps(keyed_rows, cols, keys=["indicativo"], order_by=["_order"],
+                        bucket=F.substring("fecha", 1, 7))
+    else:
+        rows = raw.withColumn("_order", F.concat_ws(SEPARATOR, "file_name", "fecha", tiebreak_key()))
+        out = fill_gaps(rows, cols, keys=[], order_by=["_order"],
+                        bucket=F.concat_ws(SEPARATOR, "file_name", F.substring("fecha", 1, 7)))
+    return out.drop("_order")
 
 
 def parse_weather(filled: DataFrame, strict: bool = False) -> DataFrame:
