@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import preset
 from ..plans import cleaning, panel
-from ..session import stable
+from ..session import reuse, stable
 from ..sources.tables import read_raw
 
 
@@ -68,7 +68,7 @@ class Inputs:
 
     @cached_property
     def clean_weather(self) -> DataFrame:
-        return cleaning.clean_weather(self.weather_daily, keyed_fill=True)
+        return cleaning.clean_weather(self.weather_daily, keyed_fill=True, materialize=reuse)
 
     @cached_property
     def coded_weather(self) -> DataFrame:

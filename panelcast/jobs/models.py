@@ -231,6 +231,9 @@ def train_and_compare_models(spark: SparkSession, folder: str) -> DataFrame:
     and RMSE on their test rows.  All three fitted models are saved.
     """
     frame = stable(mining.model_frame(Inputs(spark, folder).stable_panel))
+    train_months = frame.filter((F.col("month_date") >= F.lit(preset.TRAIN_START))
+                                & (F.col("month_date") <= F.lit(preset.TRAIN_CUTOFF)))
+    mining.report_dropped(train_months, preset.MODEL_FEATURES + [preset.RATE], "linear model")
     linear = mining.fit_linear(frame)
     linear.save(spark, fresh_folder(spark, "linear-model"))
     scored = mining.score_linear(linear, frame)

@@ -96,9 +96,16 @@ def repair_gust_hours(weather: DataFrame, col: str = "hora_racha", by: str = "pr
             .drop("_mode"))
 
 
-def clean_weather(raw: DataFrame, keyed_fill: bool = True, strict: bool = False) -> DataFrame:
-    """Raw readings -> filled, typed readings with repaired gust hours (same row count)."""
-    typed = parse_weather(fill_weather(raw, keyed_fill), strict)
+def clean_weather(raw: DataFrame, keyed_fill: bool = True, strict: bool = False, materialize=None) -> DataFrame:
+    """Raw readings -> filled, typed readings with repaired gust hours (same row count).
+
+    The gust-hour repair reads the filled readings twice (for the modes and
+    for the rows); ``materialize`` (e.g. ``session.stable``) stores them once
+    so the fill is not computed twice.
+    """
+    typed = parse_weather(fill_weather(raw, keyed_fill), strict).select(*preset.CLEAN_WEATHER_COLUMNS)
+    if materialize is not None:
+        typed = materialize(typed)
     return repair_gust_hours(typed).select(*preset.CLEAN_WEATHER_COLUMNS)
 
 

@@ -72,6 +72,16 @@ def stable(df):
     return df.sparkSession.read.parquet(path)
 
 
+def reuse(df):
+    """Keep a table that one plan reads twice, so it is computed once (spills to disk when large).
+
+    Lost blocks are recomputed from the lineage; use ``stable`` when many
+    separate actions read the table.
+    """
+    from pyspark import StorageLevel
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the shared work folder."""
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
