@@ -68,11 +68,21 @@ class Inputs:
 
     @cached_property
     def clean_weather(self) -> DataFrame:
+        """The cleaned readings with every column, computed once for the reports that show them."""
         return cleaning.clean_weather(self.weather_daily, keyed_fill=True, materialize=reuse)
 
+    @cached_property
+    def lazy_weather(self) -> DataFrame:
+        """The cleaned readings as a plain plan, for tables built from them.
+
+        Catalyst then prunes the columns a report does not use (and the
+        gust-hour repair when no hour column is used) through the fill.
+        """
+        return cleaning.clean_weather(self.weather_daily, keyed_fill=True)
+
     @cached_property
     def coded_weather(self) -> DataFrame:
-        return cleaning.code_weather(self.clean_weather, self.region_codes)
+        return cleaning.code_weather(self.lazy_weather, self.region_codes)
 
     @cached_property
     def daily(self) -> DataFrame:
