@@ -17,9 +17,7 @@ def monthly_panel(df: DataFrame, key: str, time: str, sums: list[str], means: li
     expanded table (a join aggregated before it was expanded), so the
     result equals the roll-up of the expanded rows.  Means are exact.
     """
-    aggs = []
-    for c in sums:
-        aggs.append(F.sum(F.col(c) if weight is None else F.col(c)).alias(c))
+    aggs = [F.sum(c).alias(c) for c in sums]
     for c in means:
         aggs.append((exact_mean(c) if weight is None else exact_weighted_mean(c, weight)).alias(c))
     return df.groupBy(to_month(time).alias(month_col), F.col(key)).agg(*aggs)

@@ -29,6 +29,7 @@ def fill_gaps(
     bucket: Column | None = None,
     forward: bool = True,
     backward: bool = True,
+    group: str | None = None,
 ) -> DataFrame:
     """Replace nulls in ``cols`` by the last earlier value, then by the next later one.
 
@@ -37,6 +38,10 @@ def fill_gaps(
     ``bucket`` must never decrease along ``order_by`` within a key; it bounds
     the rows any single window task sees.  Without it each key is one window.
     A column that is null throughout a key stays null.
+    ``group`` (unkeyed fills only) names a column that is constant within a
+    bucket and never decreases along the order, e.g. the source file: the
+    carry then runs per group over its buckets, and across groups over a
+    one-row-per-group summary, so no window sees every bucket.
     """
     keys, order_by = list(keys), list(order_by)
     if not forward:
@@ -50,19 +55,24 @@ def fill_gaps(
     ordk = _order_struct(order_by)
 
     # One row per bucket: its last and first non-null value of each column.
+    extra = [F.first(group).alias(group)] if group and not keys else []
     summary = rows.groupBy(*part).agg(*(
-        [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), ordk)).alias(f"_last_{c}") for c in cols]
+        extra
+        + [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), ordk)).alias(f"_last_{c}") for c in cols]
         + [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), ordk)).alias(f"_first_{c}") for c in cols]
     ))
-    wk = Window.partitionBy(*keys).orderBy(b) if keys else Window.orderBy(b)
-    carry = summary.select(
-        *part,
-        *[F.last(f"_last_{c}", ignorenulls=True).over(wk.rowsBetween(Window.unboundedPreceding, -1))
-          .alias(f"_carry_{c}") for c in cols],
-        *[F.first(f"_first_{c}", ignorenulls=True)
-          .over(wk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-          .alias(f"_lead_{c}") for c in cols],
-    )
+    if group and not keys:
+        carry = _carry_by_group(summary, cols, b, group)
+    else:
+        wk = Window.partitionBy(*keys).orderBy(b) if keys else Window.orderBy(b)
+        carry = summary.select(
+            *part,
+            *[F.last(f"_last_{c}", ignorenulls=True).over(wk.rowsBetween(Window.unboundedPreceding, -1))
+              .alias(f"_carry_{c}") for c in cols],
+            *[F.first(f"_first_{c}", ignorenulls=True)
+              .over(wk.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+              .alias(f"_lead_{c}") for c in cols],
+        )
     joined = rows.join(carry, part, "inner")
     wb = Window.partitionBy(*part).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
     filled = {}
@@ -76,6 +86,31 @@ def fill_gaps(
     return joined.withColumns(filled).select(*df.columns)
 
 
+def _carry_by_group(s: DataFrame, cols: list[str], b: str, group: str) -> DataFrame:
+    """Carried values of an unkeyed fill, computed per group and then across groups."""
+    wg = Window.partitionBy(group).orderBy(b)
+    inner = s.select(
+        b, group,
+        *[F.last(f"_last_{c}", ignorenulls=True).over(wg.rowsBetween(Window.unboundedPreceding, -1))
+          .alias(f"_in_{c}") for c in cols])
+    per_group = s.groupBy(group).agg(
+        *[F.max_by(f"_last_{c}", F.when(F.col(f"_last_{c}").isNotNull(), F.col(b))).alias(f"_gl_{c}") for c in cols],
+        *[F.min_by(f"_first_{c}", F.when(F.col(f"_first_{c}").isNotNull(), F.col(b))).alias(f"_gf_{c}")
+          for c in cols])
+    # One row per group (e.g. per source file): the only window over all groups.
+    wa = Window.orderBy(group)
+    across = per_group.select(
+        group,
+        *[F.last(f"_gl_{c}", ignorenulls=True).over(wa.rowsBetween(Window.unboundedPreceding, -1))
+          .alias(f"_prev_{c}") for c in cols],
+        *[F.first(f"_gf_{c}", ignorenulls=True).over(wa.rowsBetween(Window.unboundedPreceding,
+                                                                   Window.unboundedFollowing))
+          .alias(f"_lead_{c}") for c in cols])
+    out = inner.join(across, group, "inner")
+    return out.select(b, *[F.coalesce(f"_in_{c}", f"_prev_{c}").alias(f"_carry_{c}") for c in cols],
+                      *[F.col(f"_lead_{c}") for c in cols])
+
+
 def _fill_by_window(df, cols, keys, order_by, forward, backward) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*order_by) if keys else Window.orderBy(*order_by)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import preset
-from ..functions.dates import parse_date, to_month
+from ..functions.dates import parse_date
 from ..functions.numbers import parse_decimal_comma
 from ..functions.text import extract_hour, normalize_text, replace_values
 from ..operators.aggregates import column_modes
@@ -65,7 +65,7 @@ def fill_weather(raw: DataFrame, keyed: bool = True) -> DataFrame:
     else:
         rows = raw.withColumn("_order", F.concat_ws(SEPARATOR, "file_name", "fecha", tiebreak_key()))
         out = fill_gaps(rows, cols, keys=[], order_by=["_order"],
-                        bucket=F.concat_ws(SEPARATOR, "file_name", F.substring("fecha", 1, 7)))
+                        bucket=F.concat_ws(SEPARATOR, "file_name", F.substring("fecha", 1, 7)), group="file_name")
     return out.drop("_order")
 
 
@@ -155,6 +155,3 @@ def weather_case_days(cases: DataFrame, coded_weather: DataFrame) -> DataFrame:
     """
     return coded_weather.join(case_day_totals(cases), ["fecha", "provincia_iso"], "inner")
 
-
-def month_of(col: str = "fecha"):
-    return to_month(col)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import preset
-from ..functions.dates import month_text, to_month
+from ..functions.dates import month_text
 from ..functions.growth import annual_growth_rate, incidence_rate, periodic_rate, project_growth
 from ..functions.numbers import parse_grouped_int
 from ..functions.text import normalize_text, strip_code_prefix
@@ -39,12 +39,6 @@ def region_growth_rates(census: DataFrame, aliases: DataFrame,
             .withColumn("monthly_rate", periodic_rate("annual_rate", 12)))
 
 
-def month_calendar(spark, first: str = preset.PANEL_FIRST_MONTH, last: str = preset.PANEL_LAST_MONTH) -> DataFrame:
-    """One row per month from ``first`` to ``last`` (a calendar: a few dozen rows)."""
-    return spark.range(1).select(F.explode(F.sequence(
-        F.to_date(F.lit(first)), F.to_date(F.lit(last)), F.expr("interval 1 month"))).alias("month"))
-
-
 def monthly_population(census: DataFrame, aliases: DataFrame,
                        first: str = preset.PANEL_FIRST_MONTH, last: str = preset.PANEL_LAST_MONTH,
                        base_year: int = preset.BASE_YEAR, end_year: int = preset.END_YEAR) -> DataFrame:
@@ -98,6 +92,3 @@ def panel_month(col: str = "fecha"):
     """The panel's ``yyyy-MM`` text back to a month-start date."""
     return F.to_date(F.col(col), "yyyy-MM")
 
-
-def month_start(col):
-    return to_month(col)

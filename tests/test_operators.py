@@ -132,3 +132,19 @@ def test_shapiro_wilk_behaviour(spark, skewed):
     n, w, p = shapiro_wilk(df, "x")
     assert n == 200 and 0 < w <= 1
     assert (p < 1e-4) if skewed else (p > 0.01)
+
+
+def test_unkeyed_fill_with_groups_matches_brute_force(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    for f in ["f1", "f2", "f3"]:
+        for day in range(60):
+            v = None if rng.random() < 0.5 else float(rng.integers(0, 9))
+            rows.append((f, f"2020-{1 + day // 30:02d}-{1 + day % 30:02d}", v))
+    rows = [r if not (r[0] == "f2" and r[1] < "2020-02") else (r[0], r[1], None) for r in rows]
+    df = spark.createDataFrame(rows, "f string, d string, v double").withColumn("o", F.concat_ws("|", "f", "d"))
+    got = fill_gaps(df, ["v"], [], ["o"], bucket=F.concat_ws("|", "f", F.substring("d", 1, 7)), group="f").collect()
+    got = {(r.f, r.d): r.v for r in got}
+    seq = sorted(rows)
+    want = brute_fill([v for _, _, v in seq])
+    assert [got[(f, d)] for f, d, _ in seq] == want
