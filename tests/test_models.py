@@ -112,3 +112,16 @@ def test_forest_laws(spark, sf0001):
     assert tune.best.sum() == 1
     imp = models.feature_importances(spark, sf0001).toPandas()
     assert math.isclose(imp.importance.sum(), 1.0, rel_tol=1e-9) and (imp.importance >= 0).all()
+
+
+def test_forest_reload_predicts_same(spark, sf0001):
+    from pyspark.ml import PipelineModel
+
+    from panelcast.operators import forest as rf
+    tuned = models.tuned_forest(spark, sf0001, "hashed")
+    data, _ = models.forest_data(spark, sf0001)
+    test = data.filter(F.col("split") == "test")
+    again = PipelineModel.load(tuned["path"])
+    a = rf.predict(tuned["model"], test).orderBy("fecha", "provincia").select("prediction").toPandas()
+    b = rf.predict(again, test).orderBy("fecha", "provincia").select("prediction").toPandas()
+    assert np.array_equal(a.prediction.to_numpy(), b.prediction.to_numpy())
