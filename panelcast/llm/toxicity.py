@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.llm.inputs import read_table
-from panelcast.llm.labelled import held_out, score_texts, training_sample
-from panelcast.llm.wordarrays import LOWERED, Words, words_of
+from panelcast.llm.labelled import score_texts, training_sample
+from panelcast.llm.wordarrays import LOWERED, Words, sliced, words_of
 
 CUTOFF = 0.5
 LETTERS, SPAN, DECAY = 4, 7, 0.5
@@ -168,6 +168,15 @@ def abuse_probability(model: dict, column: pa.Array) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(model["slope"] * text_scores(model, words_of(column)) + model["shift"], -50, 50)))
 
 
+def _fitted(documents: DataFrame, labels: DataFrame, per_class: int, longest: int, key: str, text: str, label: str):
+    """Function from a column of texts to probabilities, learned from the labelled documents."""
+    texts, y, weights = training_sample(documents, labels, label, per_class, longest, key, text)
+    if not 0 < y.sum() < len(y):
+        return lambda column: np.zeros(len(column))
+    model = fit_words(texts, y, weights)
+    return lambda column: abuse_probability(model, column)
+
+
 def score_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 3000, longest: int = 20_000, key: str = "doc_id",
                    text: str = "text", label: str = "toxic") -> DataFrame:
     """``key, held_out, score, predicted`` of every document.
@@ -175,11 +184,20 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 300
     The model is fitted on at most ``per_class`` labelled documents of each class.  Without labels of
     both classes every score is zero.  Null texts are empty and get a score like any other.
     """
-    texts, y, weights = training_sample(documents, labels, label, per_class, longest, key, text)
-    if not 0 < y.sum() < len(y):
-        return score_texts(documents, lambda column: np.zeros(len(column)), CUTOFF, key, text)
-    model = fit_words(texts, y, weights)
-    return score_texts(documents, lambda column: abuse_probability(model, column), CUTOFF, key, text)
+    return score_texts(documents, _fitted(documents, labels, per_class, longest, key, text, label), CUTOFF, key, text)
+
+
+def drop_toxic(documents: DataFrame, labels: DataFrame, per_class: int = 3000, longest: int = 20_000, key: str = "doc_id",
+               text: str = "text", label: str = "toxic") -> DataFrame:
+    """Documents without those that ``score_toxicity`` predicts to be toxic, all columns kept."""
+    probability = _fitted(documents, labels, per_class, longest, key, text, label)
+
+    def keep(batches):
+        for batch in sliced(batches, text):
+            column = batch.column(batch.schema.get_field_index(text))
+            yield batch.filter(pa.array(probability(column) < CUTOFF))
+
+    return documents.mapInArrow(keep, documents.schema)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
