@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.inputs import read_table
+from panelcast.llm.inputs import read_table, sized
 from panelcast.llm.wordarrays import sliced
 from panelcast.session import stable
 
@@ -120,7 +120,7 @@ def mask_secrets(documents: DataFrame, text: str = "text", owner: str = "source"
     spans = scan_secrets(keyed, "masked_key", text, owner).where("spans <> ''").select(
         "masked_key", F.col("spans").alias("masked_spans")).distinct()
     mask = F.udf(_mask, "string")
-    joined = documents.join(spans, F.xxhash64(text) == F.col("masked_key"), "left")
+    joined = documents.join(sized(spans), F.xxhash64(text) == F.col("masked_key"), "left")
     return joined.withColumn(text, F.when(F.col("masked_spans").isNull(), F.col(text)).otherwise(mask(text, "masked_spans"))).select(documents.columns)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.inputs import read_table
+from panelcast.llm.inputs import read_table, sized
 from panelcast.session import stable
 
 WINDOW = 13
@@ -99,7 +99,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, key: str = "do
     """Documents without those that are contaminated, all columns kept."""
     keyed = documents.select(F.xxhash64(text).alias("text_key"), text)
     bad = contaminated_words(keyed, benchmark, "text_key", text).where("contaminated").select("text_key").distinct()
-    return documents.join(bad, F.xxhash64(text) == F.col("text_key"), "left_anti")
+    return documents.join(sized(bad), F.xxhash64(text) == F.col("text_key"), "left_anti")
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:

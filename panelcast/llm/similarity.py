@@ -2,8 +2,8 @@
 
 Equal sets are joined first by a digest.  The others are listed by the rare
 shingles in their prefixes.  Lists are kept in blocks of similar sets, and two
-blocks meet only when sizes and positions in a common list leave room for
-enough overlap.  Where blocks meet, the overlaps of a set with all others are
+blocks meet only when they share enough lists, and sizes and positions in one
+of them leave room for enough overlap.  Where blocks meet, the overlaps of a set with all others are
 derived from those of a highly similar set that is already done: only the
 lists of the shingles in which the two differ are read.
 """
@@ -18,13 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components
-from panelcast.llm.inputs import read_table
+from panelcast.llm.inputs import read_table, sized
 from panelcast.llm.wordarrays import mix, sliced, words_of
 from panelcast.session import stable
 
 SHINGLE, PERCENT = 4, 85
 SKETCH_BITS, SKETCH_PARTS = 22, 64
 BLOCK_SHINGLES, BLOCK_SETS = 1 << 17, 512
+#: A prefix is longer by a shingle for every so many, and similar sets then share as many more lists.
+SHARED_EVERY = 32
 _FACTORS = np.random.default_rng(7).integers(1, 2**62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -83,11 +85,11 @@ def _frequency_levels(texts: DataFrame, size: int) -> np.ndarray:
 
 
 def _signatures(levels, size: int, percent: int):
-    """Arrow function from ``key, text`` to the set's size, digest and prefix, rare shingles first."""
+    """Arrow function from ``key, mark, text`` to the set's size, digest and prefix, rare shingles first."""
     def sign(batches):
         for batch in sliced(batches, "text"):
             sizes, digests, prefixes = [], [], []
-            for found in shingle_sets(batch.column(1), size):
+            for found in shingle_sets(batch.column(2), size):
                 n = len(found)
                 sizes.append(n)
                 digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if n else None)
@@ -95,10 +97,10 @@ def _signatures(levels, size: int, percent: int):
                     prefixes.append(found[:0])
                     continue
                 order = np.lexsort((found, levels.value[found & ((1 << SKETCH_BITS) - 1)]))
-                prefixes.append(found[order[:n + percent * -n // 100 + 1]])
+                prefixes.append(found[order[:n + percent * -n // 100 + 1 + n // SHARED_EVERY]])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
-                names=["key", "n", "digest", "prefix"])
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
+                names=["key", "mark", "n", "digest", "prefix"])
     return sign
 
 
@@ -167,12 +169,12 @@ def link_documents(documents: DataFrame, key: str = "doc_id", text: str = "text"
     empty texts have no shingles and link with nothing.  Repeated rows count as copies.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    texts = documents.select(F.col(key).alias("key"), F.xxhash64(text).alias("mark"), F.col(text).cast("string").alias("text"))
     kind = texts.schema["key"].dataType.simpleString()
     levels = spark.sparkContext.broadcast(_frequency_levels(texts.select("text"), size))
-    signed = stable(texts.mapInArrow(_signatures(levels, size, percent), f"key {kind}, n long, digest binary, prefix array<long>"))
+    signed = stable(texts.mapInArrow(_signatures(levels, size, percent), f"key {kind}, mark long, n long, digest binary, prefix array<long>"))
     nodes = stable(signed.where("n > 0").groupBy("digest").agg(
-        F.min("key").alias("first"), F.count("*").alias("copies"), F.min("n").alias("n"), F.first("prefix").alias("prefix"),
+        F.min(F.struct("key", "mark")).alias("text"), F.min("key").alias("first"), F.count("*").alias("copies"), F.min("n").alias("n"), F.first("prefix").alias("prefix"),
     ).withColumn("node", F.monotonically_increasing_id()))
 
     entries = nodes.select("node", "n", F.posexplode("prefix").alias("position", "token"))
@@ -188,16 +190,21 @@ def link_documents(documents: DataFrame, key: str = "doc_id", text: str = "text"
     enough = (F.lit(100 + percent) * F.least("a.room", "b.room") >= F.lit(percent) * (F.col("a.least") + F.col("b.least")))
     near = (F.lit(100) * F.col("a.most") >= F.lit(percent) * F.col("b.least")) & (F.lit(100) * F.col("b.most") >= F.lit(percent) * F.col("a.least"))
     apart = (F.col("a.block") < F.col("b.block")) | ((F.col("a.block") == F.col("b.block")) & (F.col("a.sets") > 1))
-    units = a.join(b, "token").where(apart & enough & near).select(F.col("a.block").alias("one"), F.col("b.block").alias("two")).distinct()
+    units = stable(a.join(b, "token").where(apart & near).groupBy(F.col("a.block").alias("one"), F.col("b.block").alias("two")).agg(
+        F.count("*").alias("lists"), F.min(F.least("a.least", "b.least")).alias("least"), F.max(enough).alias("enough"),
+    ).where(F.col("enough") & (F.col("lists") > F.floor(F.col("least") / SHARED_EVERY))).select("one", "two"))
 
     def keep_sets(batches):
         for batch in sliced(batches, "text"):
             sets = shingle_sets(batch.column(1), size)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.astype("<i8").tobytes() for s in sets])], names=["node", "shingles"])
 
-    active = nodes.join(blocks, "node").select("node", "block", "copies", "first", "digest")
-    sets = texts.join(active.select("node", F.col("first").alias("key")), "key").select("node", "text").mapInArrow(keep_sets, "node long, shingles binary")
-    sets = sets.dropDuplicates(["node"]) if documents.select(key).distinct().count() < documents.count() else sets
+    meeting = units.select(F.explode(F.array("one", "two")).alias("block")).distinct()
+    active = stable(blocks.join(meeting, "block").join(nodes.select("node", "text", "copies"), "node"))
+    wanted = sized(active.select("node", F.col("text.key").alias("wanted"), F.col("text.mark").alias("wanted_mark")))
+    sets = texts.join(wanted, F.col("key").eqNullSafe(F.col("wanted")) & (F.col("mark") == F.col("wanted_mark"))).select("node", "text")
+    # Rows that repeat in full would give a node its set twice.
+    sets = sets.mapInArrow(keep_sets, "node long, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
     members = stable(active.select("node", "block", "copies").join(sets, "node"))
     sides = units.withColumn("unit", F.xxhash64("one", "two")).select(
         "unit", F.explode(F.array_distinct(F.array("one", "two"))).alias("block")).withColumn("side", F.col("block"))
@@ -218,7 +225,7 @@ def link_documents(documents: DataFrame, key: str = "doc_id", text: str = "text"
 def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Documents that name their group of near copies, all columns kept.  Documents without words stay."""
     heads = link_documents(documents, key, text).where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return documents.join(heads, key, "left_semi")
+    return documents.join(sized(heads), key, "left_semi")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
