@@ -68,12 +68,13 @@ def _frequency_levels(texts: DataFrame, size: int) -> np.ndarray:
         packed = np.minimum(total, 255).astype(np.uint8).reshape(SKETCH_PARTS, width)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(SKETCH_PARTS)), pa.array([int(np.random.default_rng().integers(64))] * SKETCH_PARTS),
-             pa.array([x.astype("<i4").tobytes() for x in packed] if total.any() else [b""] * SKETCH_PARTS)], names=["part", "salt", "counts"])
+             pa.array([x.tobytes() for x in packed])], names=["part", "salt", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
         total = np.zeros(width, "<i4")
         for row in table.column("counts"):
-            total += np.frombuffer(row.as_py(), "<i4") if len(row.as_py()) else 0
+            counts = row.as_py()
+            total += np.frombuffer(counts, np.uint8 if len(counts) == width else "<i4")
         return pa.Table.from_arrays([table.column("part")[:1], table.column("salt")[:1], pa.array([total.tobytes()])], names=["part", "salt", "counts"])
 
     schema = "part long, salt long, counts binary"
@@ -174,10 +175,13 @@ def link_documents(documents: DataFrame, key: str = "doc_id", text: str = "text"
     levels = spark.sparkContext.broadcast(_frequency_levels(texts.select("text"), size))
     signed = stable(texts.mapInArrow(_signatures(levels, size, percent), f"key {kind}, mark long, n long, digest binary, prefix array<long>"))
     nodes = stable(signed.where("n > 0").groupBy("digest").agg(
-        F.min(F.struct("key", "mark")).alias("text"), F.min("key").alias("first"), F.count("*").alias("copies"), F.min("n").alias("n"), F.first("prefix").alias("prefix"),
+        F.min(F.struct("key", "mark")).alias("text"), F.min("key").alias("first"), F.count("*").alias("copies"), F.min("n").alias("n"),
     ).withColumn("node", F.monotonically_increasing_id()))
 
-    entries = nodes.select("node", "n", F.posexplode("prefix").alias("position", "token"))
+    # Only the prefix of the text that stands for its copies is listed.  Rows that repeat in full list a set twice, which costs time but no link.
+    heads = sized(nodes.select("node", F.col("text.key").alias("head"), F.col("text.mark").alias("head_mark")))
+    prefixes = signed.join(heads, F.col("key").eqNullSafe(F.col("head")) & (F.col("mark") == F.col("head_mark")))
+    entries = prefixes.select("node", "n", F.posexplode("prefix").alias("position", "token"))
     shared = entries.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1").select("token")
     entries = stable(entries.join(shared, "token"))
     homes = entries.groupBy("node").agg(F.min(F.struct("position", "token")).alias("h"), F.first("n").alias("n")).select("node", "n", F.col("h.token").alias("home"))
