@@ -148,7 +148,8 @@ def _meet(percent: int):
         side, copies = table.column("side").to_numpy(), table.column("copies").to_numpy()
         sets = [np.frombuffer(x.as_py(), "<i8") for x in table.column("shingles")]
         sizes = np.array([len(s) for s in sets])
-        across = len(np.unique(side)) > 1
+        # Where two blocks meet, only pairs across them count; pairs within a block are compared where it meets itself.
+        across = not table.column("own")[0].as_py()
         head, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
         for i, common in overlaps(sets):
             linked = (100 + percent) * common >= percent * (sizes[i] + sizes)
@@ -182,37 +183,41 @@ def link_documents(documents: DataFrame, key: str = "doc_id", text: str = "text"
     heads = sized(nodes.select("node", F.col("text.key").alias("head"), F.col("text.mark").alias("head_mark")))
     prefixes = signed.join(heads, F.col("key").eqNullSafe(F.col("head")) & (F.col("mark") == F.col("head_mark")))
     entries = prefixes.select("node", "n", F.posexplode("prefix").alias("position", "token"))
-    shared = entries.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1").select("token")
+    shared = entries.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1")
     entries = stable(entries.join(shared, "token"))
-    homes = entries.groupBy("node").agg(F.min(F.struct("position", "token")).alias("h"), F.first("n").alias("n")).select("node", "n", F.col("h.token").alias("home"))
+    # A set is at home in its longest list, which near copies have in common; long lists are split into blocks.
+    homes = entries.groupBy("node").agg(F.max(F.struct("sets", "token")).alias("h"), F.first("n").alias("n")).select("node", "n", F.col("h.token").alias("home"))
     parts = homes.groupBy("home").agg(F.greatest(
         F.ceil(F.sum("n") / BLOCK_SHINGLES), F.ceil(F.count("*") / BLOCK_SETS)).alias("parts"))
-    blocks = stable(homes.join(parts, "home").select("node", F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("block")))
-    listed = entries.join(blocks, "node").groupBy("token", "block").agg(
+    blocks = homes.join(parts, "home").select("node", F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("block"))
+    entries = stable(entries.drop("sets").join(blocks, "node"))
+    listed = entries.groupBy("token", F.col("block").alias("other")).agg(
         F.count("*").alias("sets"), F.min("n").alias("least"), F.max("n").alias("most"), F.max(F.col("n") - F.col("position")).alias("room"))
-    a, b = listed.alias("a"), listed.alias("b")
-    enough = (F.lit(100 + percent) * F.least("a.room", "b.room") >= F.lit(percent) * (F.col("a.least") + F.col("b.least")))
-    near = (F.lit(100) * F.col("a.most") >= F.lit(percent) * F.col("b.least")) & (F.lit(100) * F.col("b.most") >= F.lit(percent) * F.col("a.least"))
-    apart = (F.col("a.block") < F.col("b.block")) | ((F.col("a.block") == F.col("b.block")) & (F.col("a.sets") > 1))
-    units = stable(a.join(b, "token").where(apart & near).groupBy(F.col("a.block").alias("one"), F.col("b.block").alias("two")).agg(
-        F.count("*").alias("lists"), F.min(F.least("a.least", "b.least")).alias("least"), F.max(enough).alias("enough"),
-    ).where(F.col("enough") & (F.col("lists") > F.floor(F.col("least") / SHARED_EVERY))).select("one", "two"))
+    enough = F.lit(100 + percent) * F.least(F.col("n") - F.col("position"), "room") >= F.lit(percent) * (F.col("n") + F.col("least"))
+    near = (F.lit(100) * F.col("n") >= F.lit(percent) * F.col("least")) & (F.lit(100) * F.col("most") >= F.lit(percent) * F.col("n"))
+    # A set goes only to blocks with which it shares as many lists as a similar set there would.
+    visits = entries.join(listed, "token").where(near & ((F.col("block") != F.col("other")) | (F.col("sets") > 1))).groupBy("node", "block", "other").agg(
+        F.count("*").alias("lists"), F.first("n").alias("n"), F.max(enough).alias("enough"),
+    ).where(F.col("enough") & (F.col("lists") > F.floor(F.col("n") * percent / (100 * SHARED_EVERY))))
+    visits = stable(visits.select("node", F.col("block").alias("side"), F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("unit"),
+                                   (F.col("block") == F.col("other")).alias("own")))
+    # Blocks of which only one side comes have nothing to compare.
+    useful = visits.groupBy("unit").agg(F.count("*").alias("sets"), F.min("side").alias("a"), F.max("side").alias("b"), F.first("own").alias("own"))
+    useful = useful.where("(own and sets > 1) or a < b").select("unit")
+    visits = visits.join(useful, "unit")
 
     def keep_sets(batches):
         for batch in sliced(batches, "text"):
             sets = shingle_sets(batch.column(1), size)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s.astype("<i8").tobytes() for s in sets])], names=["node", "shingles"])
 
-    meeting = units.select(F.explode(F.array("one", "two")).alias("block")).distinct()
-    active = stable(blocks.join(meeting, "block").join(nodes.select("node", "text", "copies"), "node"))
+    active = stable(visits.select("node").distinct().join(nodes.select("node", "text", "copies"), "node"))
     wanted = sized(active.select("node", F.col("text.key").alias("wanted"), F.col("text.mark").alias("wanted_mark")))
     sets = texts.join(wanted, F.col("key").eqNullSafe(F.col("wanted")) & (F.col("mark") == F.col("wanted_mark"))).select("node", "text")
     # Rows that repeat in full would give a node its set twice.
     sets = sets.mapInArrow(keep_sets, "node long, shingles binary").groupBy("node").agg(F.first("shingles").alias("shingles"))
-    members = stable(active.select("node", "block", "copies").join(sets, "node"))
-    sides = units.withColumn("unit", F.xxhash64("one", "two")).select(
-        "unit", F.explode(F.array_distinct(F.array("one", "two"))).alias("block")).withColumn("side", F.col("block"))
-    met = stable(sides.join(members, "block").select("unit", "side", "node", "copies", "shingles")
+    members = active.select("node", "copies").join(sets, "node")
+    met = stable(visits.join(members, "node").select("unit", "side", "own", "node", "copies", "shingles")
                  .groupBy("unit").applyInArrow(_meet(percent), "node long, head long, links long"))
 
     groups = connected_components(met.select(F.col("node").alias("a"), F.col("head").alias("b")))
