@@ -101,8 +101,10 @@ def scan_secrets(documents: DataFrame, key: str = "doc_id", text: str = "text",
         F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_examples", F.lit(0)).alias("n_examples"))
 
 
-def _mask(text: str, spans: str) -> str:
+def _mask(text: str | None, spans: str | None) -> str | None:
     """The text with its spans (overlapping ones merged) replaced by ``MASK``."""
+    if text is None or not spans:
+        return text
     out, at = [], 0
     for start, end in sorted((int(a), int(b)) for _, a, b in (s.split(":") for s in spans.split(","))):
         if start >= at:
@@ -121,7 +123,7 @@ def mask_secrets(documents: DataFrame, text: str = "text", owner: str = "source"
         "masked_key", F.col("spans").alias("masked_spans")).distinct()
     mask = F.udf(_mask, "string")
     joined = documents.join(sized(spans), F.xxhash64(text) == F.col("masked_key"), "left")
-    return joined.withColumn(text, F.when(F.col("masked_spans").isNull(), F.col(text)).otherwise(mask(text, "masked_spans"))).select(documents.columns)
+    return joined.withColumn(text, mask(text, "masked_spans")).select(documents.columns)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

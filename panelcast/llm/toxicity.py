@@ -27,6 +27,7 @@ LETTERS, SPAN, DECAY = 4, 7, 0.5
 _BYTE = np.arange(256)
 #: Letters a-z are 1 to 26, the second bytes of accented letters 27 to 31, anything else is only a gap.
 _CODE = np.where((LOWERED >= 97) & (LOWERED <= 122), LOWERED - 96, np.where((_BYTE >= 0x80) & (_BYTE < 0xC0), 27 + _BYTE % 5, 0)).astype(np.int32)
+_SIGNS = bytes(np.flatnonzero(_CODE == 0).tolist())
 _STEPS = [(0, *rest) for rest in itertools.combinations(range(1, SPAN), LETTERS - 1)]
 
 
@@ -85,30 +86,43 @@ def _kernel(words: Words, at: np.ndarray, landmarks: np.ndarray) -> tuple[np.nda
     return kernel / np.sqrt(np.maximum(norm, 1e-9))[:, None], np.stack([codes, rows, values], 1)
 
 
-def _support_vectors(z: np.ndarray, y: np.ndarray, cost: np.ndarray, steps: int = 25) -> np.ndarray:
+def _support_vectors(z: np.ndarray, y: np.ndarray, cost: np.ndarray, steps: int = 60) -> np.ndarray:
     """Linear machine with squared hinge loss by Newton steps; the last weight is the offset."""
     z = np.c_[z, np.ones(len(z))]
     w = np.zeros(z.shape[1])
+
+    def loss(w):
+        return (cost * np.maximum(0, 1 - y * (z @ w)) ** 2).sum() + 1e-2 * w @ w
+
     for _ in range(steps):
         inside = np.flatnonzero(y * (z @ w) < 1)
         weighted = z[inside] * cost[inside, None]
-        new = np.linalg.solve(z[inside].T @ weighted + np.eye(len(w)) * 1e-2, weighted.T @ y[inside])
-        if np.abs(new - w).max() < 1e-6:
+        move = np.linalg.solve(z[inside].T @ weighted + np.eye(len(w)) * 1e-2, weighted.T @ y[inside]) - w
+        size, now = 1.0, loss(w)
+        while size > 1e-4 and loss(w + size * move) > now:
+            size /= 2
+        w = w + size * move
+        if np.abs(size * move).max() < 1e-6:
             break
-        w = new
     return w
 
 
 def fit_words(texts: list[str], y: np.ndarray, weights: np.ndarray, landmarks: int = 160, rounds: int = 5) -> dict:
-    """Fit the subsequence weights, and a logistic curve from a text's highest word score to its probability."""
+    """Fit the subsequence weights, and a logistic curve (of fixed steepness) from a text's highest word score to its probability."""
     words = words_of(pa.array(texts, pa.string()))
     at, which = distinct_words(words)
+    # Words that differ only in signs between their letters are one word to the kernel.
+    letters = [words.data[a:b].tobytes().translate(_CODE.astype(np.uint8).tobytes(), _SIGNS) for a, b in zip(words.starts[at], words.ends[at], strict=True)]
+    _, first, same = np.unique(np.array(letters, object), return_index=True, return_inverse=True)
+    at, which = at[first], same[which]
     text = np.repeat(np.arange(len(texts)), np.diff(words.first))
     pairs = np.unique(text * len(at) + which)
     text, word = np.divmod(pairs, max(len(at), 1))
     bad, good = (np.bincount(word[y[text] == v], minlength=len(at)) for v in (1, 0))
     share = max((y == 1).sum(), 1) / max((y == 0).sum(), 1)
-    score = np.log((bad + 0.1) / (good * share + 0.1)) * (bad > 0)
+    # How much more often abusive texts hold the word; it stays part of the choice of witnesses.
+    prior = np.log((bad + 0.1) / (good * share + 0.1)) * (bad > 0)
+    score = prior
     rng = np.random.default_rng(5)
     clean = np.flatnonzero(good > 0)
     hard = rng.permutation(clean)[:3000]
@@ -120,6 +134,9 @@ def fit_words(texts: list[str], y: np.ndarray, weights: np.ndarray, landmarks: i
         order = np.lexsort((score[word], text))
         top = word[order][last]
         witness = np.unique(top[y[text[order][last]] == 1])
+        # Words of very few abusive texts say little: such texts may be labelled wrongly, and may be copies.
+        common = witness[bad[witness] >= max(3, 0.02 * (y == 1).sum())]
+        witness = common if len(common) else witness
         if not len(witness) or not len(clean):
             break
         witness = witness[np.argsort(-bad[witness] + 10 * good[witness], kind="stable")]
@@ -131,26 +148,27 @@ def fit_words(texts: list[str], y: np.ndarray, weights: np.ndarray, landmarks: i
         kept = values > 1e-6 * values.max()
         whiten = vectors[:, kept] / np.sqrt(values[kept])
         target = np.where(np.arange(len(chosen)) < len(witness), 1.0, -1.0)
-        # A witness counts by the texts that hold it, less those clean texts that hold it too.
-        cost = np.concatenate([np.maximum(bad[witness] - good[witness] * share, 0.01), np.full(len(hard), 1.0)])
+        # A witness counts by the abusive texts that hold it, less the clean ones.
+        cost = np.concatenate([np.maximum(bad[witness] - good[witness] * share, 0.02), np.full(len(hard), 1.0)])
         machine = _support_vectors(kernel @ whiten, target, cost)
         beta, offset = whiten @ machine[:-1], machine[-1]
         table[:] = 0
         np.add.at(table, features[:, 0].astype(int), (beta[features[:, 1].astype(int)] * features[:, 2]).astype(np.float32))
-        score = word_scores(table, words, at) + offset
-        worst = clean[np.argsort(-score[clean])[:1500]]
+        kernel_score = word_scores(table, words, at) + offset
+        score = kernel_score + prior
+        worst = clean[np.argsort(-kernel_score[clean])[:1500]]
         hard = np.unique(np.concatenate([hard, worst]))
         rng.shuffle(hard)
     model = {"table": table, "offset": offset, "slope": 0.0, "shift": 0.0}
     highest = text_scores(model, words)
-    slope, shift = 1.0, 0.0
-    x = np.c_[highest, np.ones(len(highest))]
-    w = np.array([slope, shift])
-    for _ in range(60):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (weights * p * (1 - p))[:, None]).T @ x + np.eye(2) * 0.05, x.T @ (weights * (p - y)) + 0.05 * w)
-        w = w - np.clip(step, -2, 2)
-    return model | {"slope": w[0], "shift": w[1]}
+    # The even chance lies in the middle of the widest gap among the cuts with the least weighted errors.
+    order = np.argsort(highest, kind="stable")
+    x = highest[order]
+    missed = np.concatenate([[0], np.cumsum((weights * y)[order])])
+    errors = missed + (weights * (1 - y)).sum() - np.concatenate([[0], np.cumsum((weights * (1 - y))[order])])
+    cuts = np.flatnonzero(errors[1:-1] <= errors[1:-1].min() + 1e-9) + 1
+    best = cuts[np.argmax(x[cuts] - x[cuts - 1])]
+    return model | {"slope": 4.0, "shift": -2.0 * (x[best] + x[best - 1])}
 
 
 def text_scores(model: dict, words: Words) -> np.ndarray:
