@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import preset
 from ..plans import cleaning, panel
-from ..session import reuse, stable
+from ..session import input_state, stable
 from ..sources.tables import read_raw
 
 
@@ -33,6 +33,16 @@ class Inputs:
         """Serve an already materialised panel (e.g. a stored stage output) for ``folder``."""
         _PANELS[(spark.sparkContext.applicationId, folder)] = panel_df
 
+    def stored_panel(self) -> DataFrame | None:
+        """The panel given to ``use_panel``."""
+        return _PANELS.get((self.spark.sparkContext.applicationId, self.folder))
+
+    def state(self) -> tuple:
+        """State of the files that reports on the panel are computed from: the stored panel's, else the raw tables'."""
+        stored = self.stored_panel()
+        return input_state(stored) if stored is not None else input_state(
+            self.case_counts, self.cases_over_60, self.weather_daily, self.region_codes, self.census_population, self.region_aliases)
+
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.folder, name)
 
@@ -69,7 +79,7 @@ class Inputs:
     @cached_property
     def clean_weather(self) -> DataFrame:
         """The cleaned readings with every column, computed once for the reports that show them."""
-        return cleaning.clean_weather(self.weather_daily, keyed_fill=True, materialize=reuse)
+        return cleaning.clean_weather(self.weather_daily, keyed_fill=True, materialize=stable)
 
     @cached_property
     def lazy_weather(self) -> DataFrame:
@@ -108,7 +118,7 @@ class Inputs:
     @cached_property
     def stable_panel(self) -> DataFrame:
         """The panel written once to the checkpoint folder, for jobs that read it many times."""
-        stored = _PANELS.get((self.spark.sparkContext.applicationId, self.folder))
+        stored = self.stored_panel()
         return stored if stored is not None else stable(self.panel)
 
     def panel_extended(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Tuning a forest means 40 fits; the reports that share one tuned forest
 (its test predictions, the tuning table, the importances) reuse a result
-memoised per session, data folder and seed.
+memoised per session and state of the input files.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ FOREST_FEATURES = list(preset.MODEL_FEATURES)
 _MEMO: dict = {}
 
 
-def _memo_key(spark: SparkSession, *parts):
-    return (spark.sparkContext.applicationId, *parts)
+def _memo_key(spark: SparkSession, folder: str, *parts):
+    return (spark.sparkContext.applicationId, folder, Inputs(spark, folder).state(), *parts)
 
 
 # -- forests ------------------------------------------------------------------
@@ -246,7 +246,7 @@ def train_and_compare_models(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "modelo string, metrica string, split string, valor double")
 
 
-def run_stages(spark: SparkSession, folder: str) -> DataFrame:
-    """Run cleaning, transform and mining in order and report each stage's output rows."""
+def run_stages(spark: SparkSession, folder: str, job: str | None = None) -> DataFrame:
+    """Run cleaning, transform and mining in order, or only ``job``, and report each stage's output rows."""
     from ..plans.stages import run_stages as run
-    return run(spark, folder)
+    return run(spark, folder, job)

@@ -53,6 +53,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="panelcast-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
@@ -72,16 +74,6 @@ def stable(df):
     return df.sparkSession.read.parquet(path)
 
 
-def reuse(df):
-    """Keep a table that one plan reads twice, so it is computed once (spills to disk when large).
-
-    Lost blocks are recomputed from the lineage; use ``stable`` when many
-    separate actions read the table.
-    """
-    from pyspark import StorageLevel
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below the shared work folder."""
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
@@ -93,6 +85,16 @@ def _hadoop_path(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def input_state(*tables) -> tuple:
+    """Names, sizes and times of the files that tables are read from, to tell whether stored results still hold."""
+    folders = sorted({f.rpartition("/")[0] for t in tables for f in t.inputFiles()})
+    state = []
+    for folder in folders:
+        hpath, fs = _hadoop_path(tables[0].sparkSession, folder)
+        state += [(str(s.getPath()), s.getLen(), s.getModificationTime()) for s in fs.listStatus(hpath)]
+    return tuple(sorted(state))
+
+
 def is_dir(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on whatever file system it lives."""
     hpath, fs = _hadoop_path(spark, path)
