@@ -24,6 +24,7 @@ from panelcast.llm.wordarrays import LOWERED, Words, sliced, words_of
 
 CUTOFF = 0.5
 LETTERS, SPAN, DECAY = 4, 7, 0.5
+CHUNK_WORDS = 20_000
 _BYTE = np.arange(256)
 #: Letters a-z are 1 to 26, the second bytes of accented letters 27 to 31, anything else is only a gap.
 _CODE = np.where((LOWERED >= 97) & (LOWERED <= 122), LOWERED - 96, np.where((_BYTE >= 0x80) & (_BYTE < 0xC0), 27 + _BYTE % 5, 0)).astype(np.int32)
@@ -56,6 +57,8 @@ def subsequences(words: Words, at: np.ndarray):
 
 def word_scores(table: np.ndarray, words: Words, at: np.ndarray) -> np.ndarray:
     """Weighted subsequences of each word over the word's own length in the kernel's feature space."""
+    if len(at) > CHUNK_WORDS:  # bounds the memory of the letter arrays
+        return np.concatenate([word_scores(table, words, at[i:i + CHUNK_WORDS]) for i in range(0, len(at), CHUNK_WORDS)])
     total, norm = np.zeros(len(at)), np.zeros(len(at))
     for owner, code, weight in subsequences(words, at):
         total += weight * np.bincount(owner, table[code], len(at))
