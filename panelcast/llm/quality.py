@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.llm.inputs import read_table
-from panelcast.llm.labelled import score_texts, training_sample
+from panelcast.llm.labelled import fit_on_sample, score_texts
 from panelcast.llm.wordarrays import words_of
 
 PASSAGE_WORDS, CUTOFF = 48, 0.3
@@ -113,11 +113,12 @@ def score_quality(documents: DataFrame, labels: DataFrame, per_class: int = 1000
     The model is fitted on at most ``per_class`` labelled documents of each class.  Without any
     usable label every score is one half.  Null texts are empty and get a score like any other.
     """
-    texts, y, weights = training_sample(documents, labels, label, per_class, longest, key, text)
-    if not texts:
+    def fit(texts, y, weights):
+        return fit_attention(*passages(pa.array(texts, pa.string())), y, weights)
+
+    model = fit_on_sample(documents, labels, label, per_class, longest, fit, key, text)
+    if not model:
         return score_texts(documents, lambda column: np.full(len(column), 0.5), CUTOFF, key, text)
-    x, first = passages(pa.array(texts, pa.string()))
-    model = fit_attention(x, first, y, weights)
     return score_texts(documents, lambda column: forward(model, *passages(column))["score"], CUTOFF, key, text)
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.llm.inputs import read_table
-from panelcast.llm.labelled import score_texts, training_sample
+from panelcast.llm.labelled import fit_on_sample, score_texts
 from panelcast.llm.wordarrays import LOWERED, Words, sliced, words_of
 
 CUTOFF = 0.5
@@ -191,11 +191,11 @@ def abuse_probability(model: dict, column: pa.Array) -> np.ndarray:
 
 def _fitted(documents: DataFrame, labels: DataFrame, per_class: int, longest: int, key: str, text: str, label: str):
     """Function from a column of texts to probabilities, learned from the labelled documents."""
-    texts, y, weights = training_sample(documents, labels, label, per_class, longest, key, text)
-    if not 0 < y.sum() < len(y):
-        return lambda column: np.zeros(len(column))
-    model = fit_words(texts, y, weights)
-    return lambda column: abuse_probability(model, column)
+    def fit(texts, y, weights):
+        return fit_words(texts, y, weights) if 0 < y.sum() < len(y) else None
+
+    model = fit_on_sample(documents, labels, label, per_class, longest, fit, key, text)
+    return lambda column: abuse_probability(model, column) if model else np.zeros(len(column))
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 3000, longest: int = 20_000, key: str = "doc_id",

@@ -80,12 +80,16 @@ def words_of(column: pa.Array) -> Words:
     closes[:-1] &= ~solid[1:] | edge[1:-1]
     starts = np.flatnonzero(begins)
     ends = np.flatnonzero(closes) + 1
-    up, down = _power_tables(len(data))
-    if len(starts):
-        keys = mix(np.add.reduceat(_VALUES[data] * up[:len(data)], starts) * down[starts])
-    else:
-        keys = np.zeros(0, np.uint64)
-    return Words(data, offsets, starts, ends, keys, np.searchsorted(starts, offsets))
+    keys = np.zeros(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):  # a few words at a time, so that the arrays of 64-bit values stay small
+        to = max(int(np.searchsorted(starts, starts[at] + SLICE_BYTES // 2)), at + 1)
+        begin, end = starts[at], ends[to - 1]
+        up, down = _power_tables(end - begin)
+        own = starts[at:to] - begin
+        keys[at:to] = np.add.reduceat(_VALUES[data[begin:end]] * up[:end - begin], own) * down[own]
+        at = to
+    return Words(data, offsets, starts, ends, mix(keys), np.searchsorted(starts, offsets))
 
 
 def sliced(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
