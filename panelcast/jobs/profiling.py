@@ -96,7 +96,7 @@ DESCRIBE_NUMERIC_SQL = with_(CLEAN_CASES_CTE) + " UNION ALL ".join(
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson correlation of every pair of panel measures, the rate included."""
-    return prof.correlation_matrix(Inputs(spark, folder).panel, preset.CLUSTER_FEATURES)
+    return prof.correlation_matrix(Inputs(spark, folder).panel, preset.CLUSTER_FEATURES).drop("n")
 
 
 def histogram(spark: SparkSession, folder: str) -> DataFrame:

@@ -116,7 +116,7 @@ def describe_numeric(df: DataFrame, cols: list[str], exact_integers: bool = True
 
 
 def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Pearson r for every ordered pair over rows where both are present.
+    """Pearson r for every ordered pair over the ``n`` rows where both are present.
 
     Null when fewer than two such rows or when either column is constant
     over them.  One aggregate pass computes every pair's moments.
@@ -132,11 +132,11 @@ def correlation_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     rows = []
     for a, b, k in names:
         r = (f"CASE WHEN `{k}_n` >= 2 AND `{k}_sxx` > 0 AND `{k}_syy` > 0 "
-             f"THEN `{k}_sxy` / sqrt(`{k}_sxx` * `{k}_syy`) END")
-        rows.append(f"'{a}', '{b}', {r}")
+             f"THEN greatest(-1D, least(1D, `{k}_sxy` / sqrt(`{k}_sxx`) / sqrt(`{k}_syy`))) END")
+        rows.append(f"'{a}', '{b}', `{k}_n`, {r}")
         if a != b:
-            rows.append(f"'{b}', '{a}', {r}")
-    return wide.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (col_a, col_b, r)")
+            rows.append(f"'{b}', '{a}', `{k}_n`, {r}")
+    return wide.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) AS (col_a, col_b, n, r)")
 
 
 def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
