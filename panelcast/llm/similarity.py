@@ -163,13 +163,8 @@ def _meet(percent: int):
     return meet
 
 
-def link_documents(documents: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE,
-                   percent: int = PERCENT) -> DataFrame:
-    """One row per document: ``key, n_shingles, component_id, n_links``.
-
-    Documents link when ``100 * intersection >= percent * union`` of their shingle sets.  Null and
-    empty texts have no shingles and link with nothing.  Repeated rows count as copies.
-    """
+def _grouped(documents: DataFrame, key: str, text: str, size: int, percent: int) -> DataFrame:
+    """One row per document: ``key, mark`` (the text's hash), ``n`` shingles, ``team`` (null without shingles), ``name, links``."""
     spark = documents.sparkSession
     texts = documents.select(F.col(key).alias("key"), F.xxhash64(text).alias("mark"), F.col(text).cast("string").alias("text"))
     kind = texts.schema["key"].dataType.simpleString()
@@ -223,18 +218,39 @@ def link_documents(documents: DataFrame, key: str = "doc_id", text: str = "text"
     groups = connected_components(met.select(F.col("node").alias("a"), F.col("head").alias("b")))
     named = groups.join(nodes.select("node", "first"), "node")
     names = named.groupBy("component").agg(F.min("first").alias("name"))
-    known = named.join(names, "component").select("node", "name").join(met.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    known = named.join(names, "component").select("node", "component", "name").join(met.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     by_digest = nodes.select("node", "digest", "first", "copies").join(known, "node", "left").select(
-        "digest", F.coalesce("name", "first").alias("name"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
-    return signed.select("key", "n", "digest").join(by_digest, "digest", "left").select(
+        "digest", F.coalesce("component", "node").alias("team"), F.coalesce("name", "first").alias("name"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("links"))
+    return signed.select("key", "mark", "n", "digest").join(by_digest, "digest", "left").select("key", "mark", "n", "team", "name", "links")
+
+
+def link_documents(documents: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE,
+                   percent: int = PERCENT) -> DataFrame:
+    """One row per document: ``key, n_shingles, component_id, n_links``.
+
+    Documents link when ``100 * intersection >= percent * union`` of their shingle sets.  Null and
+    empty texts have no shingles and link with nothing.  Repeated rows count as copies.
+    """
+    return _grouped(documents, key, text, size, percent).select(
         F.col("key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("name", "key").alias("component_id"),
         F.coalesce("links", F.lit(0)).alias("n_links"))
 
 
-def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Documents that name their group of near copies, all columns kept.  Documents without words stay."""
-    heads = link_documents(documents, key, text).where(F.col(key) == F.col("component_id")).select(key).distinct()
-    return documents.join(sized(heads), key, "left_semi")
+def keep_one_of_each(documents: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE,
+                     percent: int = PERCENT) -> DataFrame:
+    """One row of each group of near copies, all columns kept: the one with the smallest key.
+
+    Rows without a key belong to groups like all others, and stand for a group only if none of its rows
+    has a key.  Of rows that repeat key and text one stays.  Rows without words all stay.
+    """
+    rows = stable(_grouped(documents, key, text, size, percent).select("key", "mark", "team"))
+    texts = rows.where("team is not null").groupBy("team", "key", "mark").agg(F.count("*").alias("copies"))
+    heads = texts.groupBy("team").agg(F.min(F.struct(F.col("key").isNull(), "key", "mark", "copies")).alias("h")).select("h.key", "h.mark", "h.copies")
+    wordless = rows.where("team is null").select("key", "mark", F.lit(1).cast("long").alias("copies")).distinct()
+    heads = sized(heads.unionByName(wordless).select(F.col("key").alias("_key"), F.col("mark").alias("_mark"), F.col("copies").alias("_copies")))
+    kept = documents.join(heads, F.col(key).eqNullSafe(F.col("_key")) & (F.xxhash64(text) == F.col("_mark")))
+    single, repeated = kept.where("_copies = 1"), kept.where("_copies > 1").dropDuplicates(["_key", "_mark"])
+    return single.unionByName(repeated).select(*documents.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

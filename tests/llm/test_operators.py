@@ -85,6 +85,14 @@ def test_similar_documents_match_brute_force(docs, no_docs):
     assert similarity.link_documents(no_docs).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    base, other, third = (" ".join(f"{w}{i}" for i in range(60)) for w in "abc")
+    rows = [(None, base), (None, base), (None, other), (7, other), (7, other), (7, third), (9, third + " more"), (None, None), (3, " ")]
+    docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, mark string")
+    kept = [(r["doc_id"], r["text"]) for r in similarity.keep_one_of_each(docs).collect()]
+    assert collections.Counter(kept) == collections.Counter([(None, base), (7, other), (7, third), (None, None), (3, " ")])
+
+
 def test_derived_overlaps_are_exact():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 10**6, 200)
