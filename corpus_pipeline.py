@@ -25,8 +25,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The smallest id of each group of near copies."""
-    return keep_one_of_each(docs)
+    """The smallest id of each group of documents that share four fifths of their runs of five words."""
+    return keep_one_of_each(docs, size=5, percent=80)
 
 
 def remove_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from panelcast.llm import credentials, decontamination, language_model, licenses, packing, quality, similarity, topk, toxicity, url_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -93,6 +94,13 @@ def test_one_row_of_each_group_stays(spark):
     assert collections.Counter(kept) == collections.Counter([(None, base), (7, other), (7, third), (None, None), (3, " ")])
 
 
+def test_pipeline_drops_copies_with_a_fifth_added(spark):
+    words = [f"w{i}" for i in range(1300)]
+    rows = [(1, " ".join(words[:1000])), (2, " ".join(words[:1200])), (3, " ".join(words[:700] + words[1000:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.remove_near_copies(spark, docs, "").orderBy("doc_id").collect()] == [1, 3]
+
+
 def test_derived_overlaps_are_exact():
     rng = np.random.default_rng(2)
     base = rng.integers(0, 10**6, 200)
