@@ -211,3 +211,24 @@ def test_licenses(spark, docs):
     rows = spark.createDataFrame(notices, "doc_id long, text string").union(docs.select(docs.doc_id + 100, "text"))
     found = {(r["doc_id"], r["paragraph"]): r["family"] for r in licenses.find_licenses(rows).collect()}
     assert found == {(1, 1): "apache-2.0", (2, 0): "reserved", (5, 0): "gpl"}
+
+
+def test_short_license_notices(spark, docs):
+    lines = {"Licensed under CC BY-NC 4.0.": "creative-commons", "Licensed under CC BY 3.0": "creative-commons", "Released under CC BY-SA 2.5.": "creative-commons",
+             "This text is CC BY-ND 4.0": "creative-commons", "Released under the MIT License.": "mit", "Released under the Apache License 2.0": "apache-2.0",
+             "Released under the GNU General Public License.": "gpl", "Released under the BSD License": "bsd", "Released under the Mozilla Public License 2.0.": "mpl-2.0",
+             "This work is licensed under the GNU General Public License, version 3.": "gpl", "Licensed under the Apache License, Version 2.0.": "apache-2.0",
+             "All rights reserved.": "reserved", "It was released under the bridge": None, "Version 4.0 of the work": None}
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").union(docs.select(docs.doc_id + 100, "text"))
+    found = {r["doc_id"]: r["family"] for r in licenses.find_licenses(rows).collect()}
+    assert found == {i: family for i, family in enumerate(lines.values()) if family}
+
+
+def test_license_wordings_of_the_documents_table(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    wordings = {"Licensed under CC BY-NC 4.0.": "creative-commons", "Released under the MIT License.": "mit", "All rights reserved.": "reserved",
+                "This work is licensed under the GNU General Public License, version 3.": "gpl", "Licensed under the Apache License, Version 2.0.": "apache-2.0"}
+    texts = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
+    expected = {(r["doc_id"], i, wordings[line]) for r in texts for i, line in enumerate((r["text"] or "").split("\n")) if line in wordings}
+    found = [(r["doc_id"], r["paragraph"], r["family"]) for r in licenses.document_licenses(spark, folder).collect()]
+    assert len(expected) == 328 and sorted(found) == sorted(expected)
