@@ -224,6 +224,16 @@ def test_short_license_notices(spark, docs):
     assert found == {i: family for i, family in enumerate(lines.values()) if family}
 
 
+def test_wrapped_license_notices(spark, docs):
+    header = ["you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by"]
+    narrow = ["# Redistribution and use in source", "# and binary forms, with or without", "# modification, are permitted"]
+    texts = ["\n".join(["This program is free software;", *header, "the Free Software Foundation"]), "\n".join(["one of the words", *narrow, "", "All rights reserved."]),
+             "\n".join(narrow * 2), "All rights reserved.\nAll rights reserved.\nReleased under the\nMIT License"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").union(docs.select(docs.doc_id + 100, "text"))
+    found = sorted((r["doc_id"], r["paragraph"], r["family"]) for r in licenses.find_licenses(rows).collect())
+    assert found == [(0, 2, "gpl"), (1, 1, "bsd"), (1, 5, "reserved"), (2, 0, "bsd"), (2, 3, "bsd"), (3, 0, "reserved"), (3, 1, "reserved"), (3, 2, "mit")]
+
+
 def test_license_wordings_of_the_documents_table(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     wordings = {"Licensed under CC BY-NC 4.0.": "creative-commons", "Released under the MIT License.": "mit", "All rights reserved.": "reserved",
