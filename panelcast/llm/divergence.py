@@ -1,11 +1,11 @@
 """Audit how far the sources of each language differ in their words, and in which words.
 
 Words are counted under 64-bit digests.  The first pass shuffles digests and
-document counts only, which leaves the terms that enough documents hold.  The
-second pass counts those in each source and notes the smallest and the largest
-string of every digest.  If the two differ, the digest stands for several
-terms and is split by its strings.  All further steps work on digests; text is
-joined back for the terms of the report alone.
+counts only, which tells the terms that enough documents hold.  The second pass
+notes the smallest and the largest string of each of their digests.  If the two
+differ, the digest stands for several terms, and these are counted again by
+their strings.  All further steps work on digests; text is joined back for the
+terms of the report alone.
 
 All figures are whole numbers.  A term has the probability
 ``p = 1 + floor(10^9 * (count + 2) / (N + 2 V))`` in a source and ``q`` in
@@ -76,16 +76,22 @@ def kept_counts(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS, bi
 
     ``part`` is empty but for digests that several terms share: there it is the term itself.
     """
-    frequent = count_terms(documents, ["lang"], bits).groupBy("lang", "digest").agg(F.sum("docs").alias("docs"))
-    frequent = sized(frequent.where(F.col("docs") >= least_documents).select("lang", "digest"))
-    found = stable(count_terms(documents, ["lang", "source"], bits, texts=True).join(frequent, ["lang", "digest"], "left_semi"))
-    texts = found.select("lang", "digest", "term").distinct().groupBy("lang", "digest").agg(
-        F.min("term").alias("term"), F.max("term").alias("last_term"))
-    texts = stable(texts)
-    shared = sized(texts.where("term <> last_term").select("lang", "digest", F.lit(True).alias("shared")))
-    found = found.join(shared, ["lang", "digest"], "left").withColumn("part", F.when(F.col("shared"), F.col("term")).otherwise(F.lit("")))
-    counts = stable(found.groupBy("lang", "source", "digest", "part").agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs")))
-    return counts, texts.select("lang", "digest", "term")
+    keys = ["lang", "digest"]
+    counts = stable(count_terms(documents, ["lang", "source"], bits).groupBy("lang", "source", "digest").agg(
+        F.sum("uses").alias("uses"), F.sum("docs").alias("docs")))
+    frequent = counts.groupBy(*keys).agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_documents)
+    frequent = sized(frequent.select(*keys))
+    counts = counts.join(frequent, keys, "left_semi").withColumn("part", F.lit(""))
+
+    found = count_terms(documents, ["lang"], bits, texts=True).select(*keys, "term").join(frequent, keys, "left_semi").distinct()
+    texts = stable(found.groupBy(*keys).agg(F.min("term").alias("term"), F.max("term").alias("last_term")))
+    shared = stable(texts.where("term <> last_term").select(*keys))
+    if shared.count():
+        shared = sized(shared)
+        split = count_terms(documents, ["lang", "source"], bits, texts=True).join(shared, keys, "left_semi")
+        split = split.groupBy("lang", "source", "digest", F.col("term").alias("part")).agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs"))
+        counts = counts.join(shared, keys, "left_anti").unionByName(split)
+    return counts, texts.select(*keys, "term")
 
 
 def probability(uses: str, total: str, terms: str) -> Column:
