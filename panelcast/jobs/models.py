@@ -1,8 +1,8 @@
 """Reports of the forests, the recursive forecasters and the clustering of the panel.
 
-Tuning a forest means 40 fits; the reports that share one tuned forest
-(its test predictions, the tuning table, the importances) reuse a result
-memoised per session and state of the input files.
+The reports that share one tuned forest (its test predictions, the tuning
+table, the importances) reuse a result memoised per session and state of
+the input files.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from .. import preset
 from ..operators import cluster as cl
 from ..operators import forecast as fc
 from ..operators import forest as rf
-from ..operators.features import category_positions, expanding_folds, one_hot_columns, seeded_hash, split_random
+from ..operators.features import expanding_folds, one_hot_vectors, seeded_hash, split_random
 from ..operators.ordering import hash_bucket
 from ..operators.timeseries import regularize_months
 from ..plans import mining
@@ -30,6 +30,7 @@ log = logging.getLogger("panelcast")
 SEED = preset.DEFAULT_SEED
 NATIONAL = ""          # series key of the national forecaster (reported as a null region)
 FOREST_FEATURES = list(preset.MODEL_FEATURES)
+PANEL_KEY = ["fecha", "provincia"]
 _MEMO: dict = {}
 
 
@@ -39,39 +40,34 @@ def _memo_key(spark: SparkSession, folder: str, *parts):
 
 # -- forests ------------------------------------------------------------------
 
-def _one_hot_frame(panel: DataFrame) -> tuple[DataFrame, list[str]]:
-    positions = category_positions(panel, "provincia")
-    frame = one_hot_columns(panel, "provincia", positions, prefix="region_")
-    cols = [c for c in frame.columns if c.startswith("region_")]
-    return frame, list(preset.PANEL_MEANS) + cols
-
-
 def forest_data(spark: SparkSession, folder: str, variant: str = "hashed") -> tuple[DataFrame, list[str]]:
     """Complete panel rows with the forest's features, split by the seeded random split."""
     inp = Inputs(spark, folder)
     if variant == "hashed":
         frame, features = mining.model_frame(inp.stable_panel), FOREST_FEATURES
     else:
-        frame, features = _one_hot_frame(inp.stable_panel)
+        frame, features = one_hot_vectors(inp.stable_panel, "provincia", "region"), [*preset.PANEL_MEANS, "region"]
     mining.report_dropped(frame, features + [preset.RATE], f"forest ({variant})")
     rows = mining.complete_rows(frame, features + [preset.RATE])
     split = split_random(rows, ["fecha", "provincia"], preset.TEST_SIZE, SEED)
     return stable(split), features
 
 
-def tuned_forest(spark: SparkSession, folder: str, variant: str = "hashed") -> dict:
+def tuned_forest(spark: SparkSession, folder: str, variant: str = "hashed", max_depth: int = rf.DEFAULT_DEPTH,
+                 max_bins: int = rf.DEFAULT_BINS) -> dict:
     """Tune the tree count over expanding folds of the training rows, refit, score the test rows."""
-    key = _memo_key(spark, folder, variant, "tuned")
+    key = _memo_key(spark, folder, variant, max_depth, max_bins, "tuned")
+    size = {"max_depth": max_depth, "max_bins": max_bins}
     if key in _MEMO:
         return _MEMO[key]
     data, features = forest_data(spark, folder, variant)
     train = data.filter(F.col("split") == "train").withColumn("_h", seeded_hash(SEED, "fecha", "provincia"))
     folded = stable(expanding_folds(train, [F.col("_h"), F.col("fecha"), F.col("provincia")],
                                     hash_bucket(F.col("_h")), preset.N_FOLDS))
-    scores = rf.fold_maes(folded, features, preset.RATE, preset.TREE_GRID, SEED, preset.N_FOLDS)
+    scores = rf.fold_maes(folded, features, preset.RATE, preset.TREE_GRID, SEED, preset.N_FOLDS, PANEL_KEY, **size)
     means = {t: sum(s[2] for s in scores if s[0] == t) / preset.N_FOLDS for t in preset.TREE_GRID}
     best = min(preset.TREE_GRID, key=lambda t: (means[t], t))
-    model = rf.forest_fit(train, features, preset.RATE, best, SEED)
+    model = rf.forest_fit(train, features, preset.RATE, best, SEED, PANEL_KEY, **size)
     path = fresh_folder(spark, f"forest-{variant}")
     model.write().overwrite().save(path)
     test = data.filter(F.col("split") == "test")
@@ -111,7 +107,7 @@ def forest_backtest(spark: SparkSession, folder: str) -> DataFrame:
     frame = mining.model_frame(Inputs(spark, folder).stable_panel)
     rows = mining.complete_rows(frame, FOREST_FEATURES + [preset.RATE])
     folded = stable(expanding_folds(rows, [F.col("fecha"), F.col("provincia")], F.col("fecha"), preset.N_FOLDS))
-    scores = rf.fold_maes(folded, FOREST_FEATURES, preset.RATE, preset.TREE_GRID, SEED, preset.N_FOLDS)
+    scores = rf.fold_maes(folded, FOREST_FEATURES, preset.RATE, preset.TREE_GRID, SEED, preset.N_FOLDS, PANEL_KEY)
     return spark.createDataFrame([(t, f, float(m), int(a), int(b)) for t, f, m, a, b in scores],
                                  "n_trees int, fold int, mae double, n_train bigint, n_test bigint")
 

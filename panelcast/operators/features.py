@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,11 +54,18 @@ def category_positions(df: DataFrame, col: str, by: list[str] = (), name: str =
     return out
 
 
-def one_hot_columns(df: DataFrame, col: str, positions: DataFrame, prefix: str | None = None) -> DataFrame:
-    """Attach one 0/1 column per category (sorted, none dropped)."""
-    cats = [r[col] for r in positions.orderBy("position").select(col).collect()]
-    prefix = prefix or f"{col}_"
-    return df.select("*", *[(F.col(col) == F.lit(c)).cast("double").alias(f"{prefix}{i}") for i, c in enumerate(cats)])
+def one_hot_vectors(df: DataFrame, col: str, name: str = "one_hot") -> DataFrame:
+    """Add one sparse vector per row: 1 at the place of the row's category (sorted, none dropped), else 0.
+
+    Only the number of categories reaches the driver.  A null category gives a vector of zeros.
+    """
+    placed = df.join(category_positions(df, col, name="_place", width=None), col, "left")
+    size = placed.agg(F.max("_place")).first()[0]
+    encoder = OneHotEncoder(inputCols=["_place"], outputCols=[name], dropLast=True, handleInvalid="error")
+    # With one more place than categories, rows without a category fall into the last one, which is dropped.
+    placed = placed.fillna(0 if size is None else size + 1, subset=["_place"])
+    ends = df.sparkSession.createDataFrame([(0 if size is None else size + 1,)], "_place int")
+    return encoder.fit(ends).transform(placed).drop("_place")
 
 
 def split_by_date(df: DataFrame, time: Column, start, cutoff, name: str = "split") -> DataFrame:
