@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +22,11 @@ from ..operators.features import expanding_folds, one_hot_vectors, seeded_hash,
 from ..operators.ordering import hash_bucket
 from ..operators.timeseries import regularize_months
 from ..plans import mining
-from ..session import fresh_folder, stable
+from ..saved import saved_model
+from ..session import stable
 from .features import regular_rates
 from .inputs import Inputs
+from .linear import saved_linear
 from .panel import national_frame
 
 log = logging.getLogger("panelcast")
@@ -31,6 +34,7 @@ SEED = preset.DEFAULT_SEED
 NATIONAL = ""          # series key of the national forecaster (reported as a null region)
 FOREST_FEATURES = list(preset.MODEL_FEATURES)
 PANEL_KEY = ["fecha", "provincia"]
+TUNING_SCHEMA = "n_trees int, mean_mae double, best boolean"
 _MEMO: dict = {}
 
 
@@ -62,18 +66,25 @@ def tuned_forest(spark: SparkSession, folder: str, variant: str = "hashed", max_
         return _MEMO[key]
     data, features = forest_data(spark, folder, variant)
     train = data.filter(F.col("split") == "train").withColumn("_h", seeded_hash(SEED, "fecha", "provincia"))
-    folded = stable(expanding_folds(train, [F.col("_h"), F.col("fecha"), F.col("provincia")],
-                                    hash_bucket(F.col("_h")), preset.N_FOLDS))
-    scores = rf.fold_maes(folded, features, preset.RATE, preset.TREE_GRID, SEED, preset.N_FOLDS, PANEL_KEY, **size)
-    means = {t: sum(s[2] for s in scores if s[0] == t) / preset.N_FOLDS for t in preset.TREE_GRID}
-    best = min(preset.TREE_GRID, key=lambda t: (means[t], t))
-    model = rf.forest_fit(train, features, preset.RATE, best, SEED, PANEL_KEY, **size)
-    path = fresh_folder(spark, f"forest-{variant}")
-    model.write().overwrite().save(path)
+    found = {}
+
+    def fit(path: str) -> None:
+        folded = stable(expanding_folds(train, [F.col("_h"), F.col("fecha"), F.col("provincia")],
+                                        hash_bucket(F.col("_h")), preset.N_FOLDS))
+        scores = rf.fold_maes(folded, features, preset.RATE, preset.TREE_GRID, SEED, preset.N_FOLDS, PANEL_KEY, **size)
+        means = {t: sum(s[2] for s in scores if s[0] == t) / preset.N_FOLDS for t in preset.TREE_GRID}
+        best = min(preset.TREE_GRID, key=lambda t: (means[t], t))
+        found["model"] = rf.forest_fit(train, features, preset.RATE, best, SEED, PANEL_KEY, **size)
+        found["model"].write().save(f"{path}/model")
+        tuning = [(n, float(means[n]), n == best) for n in preset.TREE_GRID]
+        spark.createDataFrame(tuning, TUNING_SCHEMA).coalesce(1).write.parquet(f"{path}/tuning")
+
+    path = saved_model(spark, f"forest-{variant}", Inputs(spark, folder).state(), size | {"grid": preset.TREE_GRID, "seed": SEED}, fit)
+    model = found.get("model") or PipelineModel.load(f"{path}/model")
     test = data.filter(F.col("split") == "test")
     scored = rf.predict(model, test).select("fecha", "provincia", F.col(preset.RATE).alias("actual"),
                                            F.col("prediction").cast("double").alias("prediction"))
-    out = {"means": means, "best": best, "model": model, "path": path, "features": features,
+    out = {"tuning": spark.read.parquet(f"{path}/tuning"), "model": model, "path": f"{path}/model", "features": features,
            "scored": stable(scored)}
     _MEMO[key] = out
     return out
@@ -86,9 +97,7 @@ def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def forest_tune(spark: SparkSession, folder: str) -> DataFrame:
     """Mean fold MAE of every tree count; ``best`` marks the chosen count."""
-    t = tuned_forest(spark, folder, "hashed")
-    rows = [(n, float(t["means"][n]), n == t["best"]) for n in preset.TREE_GRID]
-    return spark.createDataFrame(rows, "n_trees int, mean_mae double, best boolean")
+    return tuned_forest(spark, folder, "hashed")["tuning"]
 
 
 def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,6 +121,19 @@ def forest_backtest(spark: SparkSession, folder: str) -> DataFrame:
                                  "n_trees int, fold int, mae double, n_train bigint, n_test bigint")
 
 
+def score_saved_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Rate of every region-month by the saved linear model and forest, also where the true rate is unknown.
+
+    A model is fitted only if none is saved for these input files.
+    """
+    frame = stable(mining.model_frame(Inputs(spark, folder).stable_panel))
+    mining.report_dropped(frame, preset.PANEL_MEANS, "scores of saved models")
+    rows = mining.complete_rows(frame, preset.PANEL_MEANS)
+    linear = saved_linear(spark, folder, frame).predict_col(mining.linear_terms())
+    scored = rf.predict(tuned_forest(spark, folder)["model"], rows.withColumn("linear", linear))
+    return scored.select("fecha", "provincia", F.col(preset.RATE).alias("actual"), "linear", F.col("prediction").alias("forest"))
+
+
 # -- recursive forecasts ------------------------------------------------------
 
 def national_monthly(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,40 +148,53 @@ def regional_monthly(spark: SparkSession, folder: str) -> DataFrame:
         F.col("provincia").alias("key"), "fecha", F.col(preset.RATE).alias("y"))
 
 
-def forecasts(spark: SparkSession, folder: str, scope: str) -> DataFrame:
-    """Forecast results of one scope (``national`` or ``regional``), fitted once per session."""
-    key = _memo_key(spark, folder, scope, "forecast")
-    if key in _MEMO:
-        return _MEMO[key]
-    series = national_monthly(spark, folder) if scope == "national" else regional_monthly(spark, folder)
-    out = stable(fc.forecast_groups(series, "key", preset.FORECAST_LAGS, preset.FORECAST_STEPS,
-                                    preset.FORECAST_TREES, preset.FORECAST_SEED))
-    nodes = out.filter(F.col("kind") == "node").select(
-        "key", "tree", "node", "feature", "threshold", "left", "right", "value", "gain")
-    nodes.write.mode("overwrite").parquet(fresh_folder(spark, f"forecaster-{scope}"))
-    for r in out.filter(F.col("kind") == "skipped").select("key", "reason").collect():
+def forecasters(spark: SparkSession, folder: str, scope: str, held_out: int = preset.FORECAST_STEPS) -> tuple[DataFrame, DataFrame]:
+    """Fitted trees and series of one scope (``national`` or ``regional``), without the last ``held_out`` months.
+
+    Trees fitted on the same input files with the same parameters are loaded, in this session or a later one.
+    """
+    key = _memo_key(spark, folder, scope, held_out, "series")
+    if key not in _MEMO:
+        series = national_monthly(spark, folder) if scope == "national" else regional_monthly(spark, folder)
+        _MEMO[key] = stable(fc.series_rows(series, "key", held_out))
+    rows = _MEMO[key]
+    for r in rows.select("key", fc.skip_reason(preset.FORECAST_LAGS).alias("reason")).where("reason IS NOT NULL").collect():
         log.info("forecast %s: skipped %s (%s)", scope, r["key"], r["reason"])
-    _MEMO[key] = out
-    return out
+    size = {"held_out": held_out, "lags": preset.FORECAST_LAGS, "trees": preset.FORECAST_TREES, "seed": preset.FORECAST_SEED}
+
+    def fit(path: str) -> None:
+        fc.fit_forecasters(rows, preset.FORECAST_LAGS, preset.FORECAST_TREES, preset.FORECAST_SEED).write.parquet(path)
+
+    path = saved_model(spark, f"forecaster-{scope}", Inputs(spark, folder).state(), size, fit)
+    return spark.read.parquet(path), rows
+
+
+def held_out_forecasts(spark: SparkSession, folder: str, scope: str) -> DataFrame:
+    nodes, rows = forecasters(spark, folder, scope)
+    return fc.forecast_series(nodes, rows, preset.FORECAST_LAGS, preset.FORECAST_STEPS)
 
 
 def forecast_national(spark: SparkSession, folder: str) -> DataFrame:
     """Recursive 12-month forecast of the national summed rate from its ten previous months."""
-    out = forecasts(spark, folder, "national").filter(F.col("kind") == "forecast")
-    return out.select("fecha", "actual", "prediction")
+    return held_out_forecasts(spark, folder, "national").select("fecha", "actual", "prediction")
 
 
 def forecast_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """The same recursive forecast for every region's own series."""
-    out = forecasts(spark, folder, "regional").filter(F.col("kind") == "forecast")
-    return out.select(F.col("key").alias("provincia"), "fecha", "actual", "prediction")
+    return held_out_forecasts(spark, folder, "regional").select(F.col("key").alias("provincia"), "fecha", "actual", "prediction")
+
+
+def forecast_next_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Every region's rate in the twelve months after its data end, fitted on all of its months."""
+    nodes, rows = forecasters(spark, folder, "regional", held_out=0)
+    out = fc.forecast_series(nodes, rows, preset.FORECAST_LAGS, preset.FORECAST_STEPS)
+    return out.select(F.col("key").alias("provincia"), "fecha", "step", "prediction")
 
 
 def lag_importances(spark: SparkSession, folder: str) -> DataFrame:
     """Importance of each lag in each fitted forecaster (national first, with a null region)."""
-    parts = [forecasts(spark, folder, s).filter(F.col("kind") == "importance") for s in ("national", "regional")]
-    return reduce(DataFrame.unionByName, parts).select(
-        F.when(F.col("key") != NATIONAL, F.col("key")).alias("provincia"), F.col("lag").cast("int").alias("lag"), "importance")
+    parts = [fc.lag_importances(forecasters(spark, folder, s)[0], preset.FORECAST_LAGS) for s in ("national", "regional")]
+    return reduce(DataFrame.unionByName, parts).select(F.when(F.col("key") != NATIONAL, F.col("key")).alias("provincia"), "lag", "importance")
 
 
 # -- clustering ---------------------------------------------------------------
@@ -230,8 +265,7 @@ def train_and_compare_models(spark: SparkSession, folder: str) -> DataFrame:
     train_months = frame.filter((F.col("month_date") >= F.lit(preset.TRAIN_START))
                                 & (F.col("month_date") <= F.lit(preset.TRAIN_CUTOFF)))
     mining.report_dropped(train_months, preset.MODEL_FEATURES + [preset.RATE], "linear model")
-    linear = mining.fit_linear(frame)
-    linear.save(spark, fresh_folder(spark, "linear-model"))
+    linear = saved_linear(spark, folder, frame)
     scored = mining.score_linear(linear, frame)
     rows = _metric_rows(preset.MODEL_LINEAR, "train", scored.filter(F.col("split") == "train"), ["R2"])
     rows += _metric_rows(preset.MODEL_LINEAR, "test", scored.filter(F.col("split") == "test"), ["R2", "MAE", "RMSE"])
