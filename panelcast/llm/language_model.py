@@ -24,7 +24,7 @@ from panelcast.llm.wordarrays import LOWERED, mix, sliced, words_of
 from panelcast.session import stable
 
 CONTEXTS = 1024
-BLOCK_SLICES, BUCKET_BYTES, MOST_BUCKETS = 12, 24 << 20, 4096
+BLOCK_SLICES, BUCKET_BYTES, MOST_BUCKETS = 6, 24 << 20, 4096
 SWEEPS, KEPT = 5, 3
 DISCOUNT, STRENGTH = (0.7, 0.7), (20.0, 1.0)
 END = mix(np.array([1], np.uint64))
@@ -51,10 +51,10 @@ def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         before = np.maximum(words.ends - 2, 0)
         two = np.where(words.ends - words.starts > 1, _LETTER[words.data[before]], 0)
         last[is_word] = two * 32 + _LETTER[words.data[words.ends - 1]]
-    context = np.zeros(len(text), np.int64)
+    context = np.zeros(len(text), np.int32)
     context[1:] = last[:-1]
     context[(ends + 1)[:-1]] = 0
-    return keys, context, text
+    return keys, context, text.astype(np.int32)
 
 
 def _bucket_edges(words: np.ndarray, buckets: int) -> np.ndarray:

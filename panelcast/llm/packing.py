@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import bisect
 import functools
+import itertools
 import os
 import re
 import zlib
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.inputs import read_table
 from panelcast.llm.wordarrays import sliced
+from panelcast.llm.wordcodes import code_words
 from panelcast.session import stable
 
 CAPACITY = 4096
@@ -38,8 +40,8 @@ _PLAIN = re.compile(rf"[{_LETTERS}]+")
 class WordIds:
     """Ids of texts under a tokenizer that drops white space and never joins a letter with a stop after it.
 
-    Texts are cut at such places, each distinct part is encoded once and kept (up to
-    ``CACHED_WORDS``), and a text's ids are the parts' ids in a row.
+    Each distinct word between white space is encoded once, and a text's ids are its words' ids in a row.
+    Words are kept as long as they are among the last ``CACHED_WORDS`` or so that were asked for.
     """
 
     def __init__(self, path: str):
@@ -49,35 +51,53 @@ class WordIds:
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for word, i in vocabulary.items() if word.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
     def _encode_parts(self, parts: list[str]) -> dict[str, bytes]:
-        plain = [x for x in parts if _PLAIN.fullmatch(x)]
+        plain = list(filter(_PLAIN.fullmatch, parts))
         new = {}
         for i in range(0, len(plain), 1000):
-            ids = self._encode(" ".join(plain[i:i + 1000]))
-            cuts = np.flatnonzero(self.closes[ids]) + 1
-            new.update(zip(plain[i:i + 1000], map(np.ndarray.tobytes, np.split(ids, cuts[:-1])), strict=True))
-        for part in parts:
-            if part not in new:
-                new[part] = self._encode(part).tobytes()
+            ids, = self._encode([" ".join(plain[i:i + 1000])])
+            cuts = (4 * np.flatnonzero(self.closes[np.frombuffer(ids, "<u4")]) + 4).tolist()
+            new.update(zip(plain[i:i + 1000], map(ids.__getitem__, map(slice, [0, *cuts], cuts)), strict=True))
+        others = [part for part in parts if part not in new]
+        new.update(zip(others, self._encode(others), strict=True))
         return new
 
-    def texts(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of whole texts as little-endian 32-bit numbers, each text closed by the end id."""
-        split = [_PART.findall(text or "") for text in texts]
-        missing = list({part for parts in split for part in parts if part not in self.known})
-        new = self._encode_parts(missing)
-        if len(self.known) + len(new) <= CACHED_WORDS:
-            self.known.update(new)
-            new = self.known
-        else:
-            new |= {part: self.known[part] for parts in split for part in parts if part in self.known}
-        end = np.uint32(END_ID).tobytes()
-        return [b"".join([*map(new.__getitem__, parts), end]) for parts in split]
+    def words(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words as little-endian 32-bit numbers."""
+        if len(self.recent) > CACHED_WORDS // 2:
+            self.older, self.recent = self.recent, {}
+        found = list(map(self.recent.get, words))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = []
+        for i in missing:
+            found[i] = ids = self.older.get(words[i])
+            if ids is None:
+                new.append(i)
+        split = {i: tuple(_PART.findall(words[i])) for i in new if not _PLAIN.fullmatch(words[i])}
+        parts = self._encode_parts(list({words[i] for i in new if i not in split}.union(*split.values())))
+        for i in new:
+            found[i] = b"".join(map(parts.__getitem__, split[i])) if i in split else parts[words[i]]
+        self.recent.update(zip(map(words.__getitem__, missing), map(found.__getitem__, missing), strict=True))
+        return found
+
+    def texts(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a whole column of texts in a row, each text closed by the end id, and where each text begins."""
+        words = code_words(column)
+        ids = [*self.words(words.terms.to_numpy(zero_copy_only=False).tolist()), np.uint32(END_ID).tobytes()]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        codes = np.insert(words.codes, words.first[1:], len(ids) - 1)
+        begins, lengths = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+        ends = np.cumsum(lengths)
+        tokens = np.frombuffer(b"".join(ids), "<u4")[np.repeat(begins - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)]
+        closes = words.first[1:] + np.arange(1, len(words.first))
+        return tokens, np.concatenate([[0], ends[closes - 1]])
 
 
 @functools.lru_cache(1)
@@ -94,16 +114,17 @@ def cut_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, k
     def cut(batches):
         for batch in sliced(batches, "text"):
             row, piece, start, length, crc, tokens = [], [], [], [], [], []
-            for i, ids in enumerate(word_ids(tokenizer).texts(batch.column(1).to_pylist())):
-                for k, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at:at + 4 * capacity]
+            ids, begins = word_ids(tokenizer).texts(batch.column(1))
+            for i, (begin, end) in enumerate(itertools.pairwise(begins.tolist())):
+                for k, at in enumerate(range(begin, end, capacity)):
+                    part = ids[at:min(at + capacity, end)]
                     row.append(i)
                     piece.append(k)
-                    start.append(at // 4)
-                    length.append(len(part) // 4)
+                    start.append(at - begin)
+                    length.append(len(part))
                     crc.append(zlib.crc32(part))
                     if keep_ids:
-                        tokens.append(np.frombuffer(part, "<i4"))
+                        tokens.append(part.view("<i4"))
             columns = [batch.column(0).take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
                        *(pa.array(x, pa.int64()) for x in (start, length, crc))]
             names = [key, "piece", "start", "length", "ids_crc32"]
@@ -231,7 +252,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, rows_per_bucket: in
     starts = sizes.withColumn("skipped", F.sum("rows").over(
         Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1))).drop("rows")
     counts = {r["length"]: r["rows"] for r in sizes.groupBy("length").agg(F.sum("rows").alias("rows")).collect()}
-    places = _place_table(counts, plan_sequences(counts, capacity))
+    # Rounding can cost more than the linear program gains, as on a few coarse lengths: then best fit alone is shorter.
+    plans = [plan_sequences(counts, capacity, passes) for passes in (120, 0)]
+    places = _place_table(counts, min(plans, key=lambda groups: sum(times for times, _ in groups)))
     ranked = spread.withColumn("rank", F.row_number().over(Window.partitionBy("length", "bucket").orderBy(*order)) - 1)
     ranked = ranked.join(starts, ["length", "bucket"]).select(
         *columns, (F.col("rank") + F.coalesce("skipped", F.lit(0))).cast("long").alias("rank"))

@@ -242,3 +242,14 @@ def test_license_wordings_of_the_documents_table(spark):
     expected = {(r["doc_id"], i, wordings[line]) for r in texts for i, line in enumerate((r["text"] or "").split("\n")) if line in wordings}
     found = [(r["doc_id"], r["paragraph"], r["family"]) for r in licenses.document_licenses(spark, folder).collect()]
     assert len(expected) == 328 and sorted(found) == sorted(expected)
+
+
+def test_packing_is_never_longer_than_best_fit(spark):
+    """A few coarse lengths, on which rounding the linear program costs sequences."""
+    rng = np.random.default_rng(8)
+    lengths = rng.choice([7, 11, 13, 23, 31, 49], 900).tolist()
+    rows = [(i, n) for i, n in enumerate(lengths)]
+    packed = packing.pack_pieces(spark.createDataFrame(rows, "doc_id long, length long"), 100)
+    counts = dict(collections.Counter(lengths))
+    plain = sum(times for times, _ in packing.plan_sequences(counts, 100, passes=0))
+    assert packed.select("sequence_id").distinct().count() <= plain
