@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from .. import preset
 from ..functions.dates import parse_date, to_month
 from ..operators import profile as prof
+from ..operators.relational import union_distinct
 from ..sources.tables import RAW_TABLES
 from .inputs import Inputs
 from .sqlparts import CLEAN_CASES_CTE, CLEAN_WEATHER_CTE, PANEL_BASE, with_
@@ -185,3 +186,33 @@ ranked AS (SELECT column_name, value, n, sum(n) OVER (PARTITION BY column_name)
                   row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value ASC NULLS FIRST) AS k FROM counts)
 SELECT column_name, value AS top_value, CAST(n AS DOUBLE) / CAST(rows AS DOUBLE) AS top_share
 FROM ranked WHERE k = 1 AND CAST(n AS DOUBLE) / CAST(rows AS DOUBLE) > 0.5"""
+
+
+def profile_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every case column before cleaning (one copy of each delivered row) and after it."""
+    inp = Inputs(spark, folder)
+    stages = {"raw": union_distinct(inp.case_counts, inp.cases_over_60), "clean": inp.clean_cases}
+    parts = [prof.column_quality(df, preset.CASE_COUNT_COLUMNS).select(F.lit(stage).alias("stage"), "*") for stage, df in stages.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _quality_sql(stage: str, table: str, column: str) -> str:
+    head = f"""SELECT '{stage}' AS stage, '{column}' AS column_name,
+  (SELECT 100.0 * count(*) FILTER ({column} IS NULL) / count(*) FROM {table}) AS null_pct,
+  (SELECT count(DISTINCT {column}) FROM {table}) AS n_distinct, t.v AS top_value, t.share AS top_share, t.share > 0.5 AS low_information"""
+    top = f"""(SELECT CAST({column} AS VARCHAR) AS v, count(*) / (SELECT count(*) FROM {table}) AS share FROM {table}
+      GROUP BY {column} ORDER BY count(*) DESC, v NULLS LAST LIMIT 1) t"""
+    if column not in preset.CASE_COUNT_COLUMNS:
+        return head + ", " + ", ".join(f"NULL AS {c}" for c in (
+            "n_zeros", "mean", "std", "min", "q1", "median", "q3", "max", "lower_whisker", "upper_whisker", "n_outliers")) + f" FROM {top}"
+    return head + f""", b.zeros AS n_zeros, b.mean, b.std, b.low AS min, b.q1, b.median, b.q3, b.high AS max,
+  (SELECT min({column}) FROM {table} WHERE {column} >= b.q1 - 1.5 * (b.q3 - b.q1))::DOUBLE AS lower_whisker,
+  (SELECT max({column}) FROM {table} WHERE {column} <= b.q3 + 1.5 * (b.q3 - b.q1))::DOUBLE AS upper_whisker,
+  (SELECT count(*) FROM {table} WHERE {column} < b.q1 - 1.5 * (b.q3 - b.q1) OR {column} > b.q3 + 1.5 * (b.q3 - b.q1)) AS n_outliers
+FROM {top}, (SELECT count(*) FILTER ({column} = 0) AS zeros, avg({column}) AS mean, stddev_samp({column}) AS std, min({column})::DOUBLE AS low,
+  max({column})::DOUBLE AS high, quantile_cont({column}, 0.25) AS q1, quantile_cont({column}, 0.5) AS median, quantile_cont({column}, 0.75) AS q3
+  FROM {table}) b"""
+
+
+PROFILE_CASES_SQL = with_(CLEAN_CASES_CTE) + " UNION ALL ".join(
+    f"({_quality_sql(stage, table, c)})" for stage, table in (("raw", "cases_raw"), ("clean", "clean_cases")) for c in preset.CASE_COLUMNS)

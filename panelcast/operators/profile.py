@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import stable
+from .quantiles import exact_quantiles
 
 def _stack(df: DataFrame, names: list[str], exprs: list[str], out: str = "column_name, value") -> DataFrame:
     pairs = ", ".join(f"'{n}', {e}" for n, e in zip(names, exprs))
@@ -95,6 +97,8 @@ def _exact_std(c: str) -> Column:
 
 def describe_numeric(df: DataFrame, cols: list[str], exact_integers: bool = True) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per column."""
+    df = stable(df.select(cols))
+    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
     aggs = []
     for c in cols:
         std = _exact_std(c) if exact_integers else F.stddev_samp(c)
@@ -103,7 +107,7 @@ def describe_numeric(df: DataFrame, cols: list[str], exact_integers: bool = True
             F.avg(F.col(c).cast("double")).alias(f"{c}__mean"),
             std.alias(f"{c}__std"),
             F.min(c).cast("double").alias(f"{c}__min"),
-            F.percentile(F.col(c).cast("double"), [0.25, 0.5, 0.75]).alias(f"{c}__q"),
+            F.array(*[F.lit(q).cast("double") for q in quartiles[c] or [None] * 3]).alias(f"{c}__q"),
             F.max(c).cast("double").alias(f"{c}__max"),
         ]
     wide = df.agg(*aggs)
@@ -168,9 +172,9 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
 
 def boxplot_stats(df: DataFrame, cols: list[str], k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers (furthest values within k IQR of the box) and outlier count per column."""
-    melted = _stack(df.select([F.col(c).cast("double").alias(c) for c in cols]), cols,
-                    [f"`{c}`" for c in cols]).filter(F.col("value").isNotNull())
-    quart = melted.groupBy("column_name").agg(F.percentile("value", [0.25, 0.5, 0.75]).alias("q"))
+    df = stable(df.select([F.col(c).cast("double").alias(c) for c in cols]))
+    melted = _stack(df, cols, [f"`{c}`" for c in cols]).filter(F.col("value").isNotNull())
+    quart = df.sparkSession.createDataFrame(list(exact_quantiles(df, cols, [0.25, 0.5, 0.75]).items()), "column_name string, q array<double>")
     fences = quart.select(
         "column_name", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
     ).withColumn("lf", F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))) \
@@ -218,12 +222,13 @@ def profile_table(df: DataFrame) -> DataFrame:
     fields = df.schema.fields
     numeric = [f.name for f in fields if isinstance(f.dataType, T.NumericType)]
     top = top_values(df, dropna=True)
+    medians = exact_quantiles(df, numeric, [0.5]) if numeric else {}
     wide = df.agg(F.count(F.lit(1)).alias("_rows"),
                   *[F.count(F.col(f.name)).alias(f"{f.name}__c") for f in fields],
                   *[a for c in numeric for a in (
                       F.count(F.when(F.col(c) == 0, 1)).alias(f"{c}__z"), F.avg(c).alias(f"{c}__mean"),
                       F.stddev_samp(c).alias(f"{c}__std"), F.min(c).cast("double").alias(f"{c}__min"),
-                      F.percentile(F.col(c).cast("double"), 0.5).alias(f"{c}__med"),
+                      F.lit((medians[c] or [None])[0]).cast("double").alias(f"{c}__med"),
                       F.max(c).cast("double").alias(f"{c}__max"))])
     rows = []
     for f in fields:
@@ -245,6 +250,30 @@ def profile_table(df: DataFrame) -> DataFrame:
                       F.col("n_zeros").cast("bigint").alias("n_zeros"), "mean", "std", "min", "median", "max")
 
 
+def column_quality(df: DataFrame, measures: list[str], threshold: float = 0.5) -> DataFrame:
+    """One row per column: nulls, distinct values, the dominant value, and for ``measures`` zeros, moments and box-plot figures.
+
+    Null counts as a value that can dominate a column; of equally frequent values the smallest text is named,
+    null last.  ``low_information`` tells whether the dominant value covers more than ``threshold`` of the rows.
+    """
+    df = stable(df)
+    counts = value_counts(df, df.columns, dropna=False)
+    order = F.struct((-F.col("n")).alias("n"), F.col("value").isNull().alias("missing"), "value")
+    found = counts.groupBy("column_name").agg(
+        F.min(order).alias("top"), F.sum("n").alias("rows"), F.count("value").alias("n_distinct"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"))
+    share = -F.col("top.n") / F.col("rows")
+    found = found.select("column_name", (F.lit(100.0) * F.col("nulls") / F.col("rows")).alias("null_pct"), "n_distinct",
+                         F.col("top.value").alias("top_value"), share.alias("top_share"), (share > threshold).alias("low_information"))
+    zeros = _stack(df.agg(*[F.count_if(F.col(c) == 0).alias(c) for c in measures]), measures, [f"`{c}`" for c in measures], "column_name, n_zeros")
+    moments = describe_numeric(df, measures).select("column_name", "mean", "std", "min", "max")
+    # One row per column in each of these.
+    for part in (zeros, moments, boxplot_stats(df, measures)):
+        found = found.join(F.broadcast(part), "column_name", "left")
+    return found.select("column_name", "null_pct", "n_distinct", "top_value", "top_share", "low_information", "n_zeros", "mean", "std",
+                        "min", "q1", "median", "q3", "max", "lower_whisker", "upper_whisker", "n_outliers")
+
+
 def approx_quantiles(df: DataFrame, cols: list[str], probs=(0.25, 0.5, 0.75), accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles (rank error about 1/accuracy) from one mergeable-sketch pass."""
     wide = df.agg(*[F.percentile_approx(F.col(c).cast("double"), list(probs), accuracy).alias(c) for c in cols])
