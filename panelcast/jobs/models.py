@@ -223,11 +223,7 @@ def kmeans_assign(spark: SparkSession, folder: str) -> DataFrame:
 def kmeans_elbow(spark: SparkSession, folder: str) -> DataFrame:
     """Within-cluster sum of squares for k = 2 to 10."""
     z, zcols = cluster_input(spark, folder)
-    rows = []
-    for k in range(2, 11):
-        out, centres = cl.kmeans_assign(z, zcols, k, SEED)
-        rows.append((k, cl.within_cost(out, zcols, centres)))
-    return spark.createDataFrame(rows, "k int, cost double")
+    return spark.createDataFrame(list(cl.kmeans_costs(z, zcols, list(range(2, 11)), SEED).items()), "k int, cost double")
 
 
 def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
