@@ -234,6 +234,17 @@ def test_wrapped_license_notices(spark, docs):
     assert found == [(0, 2, "gpl"), (1, 1, "bsd"), (1, 5, "reserved"), (2, 0, "bsd"), (2, 3, "bsd"), (3, 0, "reserved"), (3, 1, "reserved"), (3, 2, "mit")]
 
 
+def test_narrow_license_notice_and_related_families(spark, docs, no_docs):
+    """Two words a line, and the three families whose notices differ in one word."""
+    notice = "Redistribution and use in source and binary forms, with or without modification, are permitted".split()
+    terms = "you can redistribute it and/or modify it under the terms of the GNU {}General Public License"
+    texts = ["\n".join(" ".join(notice[i:i + 2]) for i in range(0, len(notice), 2)), *(terms.format(x) for x in ("", "Lesser ", "Affero "))]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").union(docs.select(docs.doc_id + 100, "text"))
+    found = sorted((r["doc_id"], r["paragraph"], r["family"]) for r in licenses.find_licenses(rows).collect())
+    assert found == [(0, 0, "bsd"), (1, 0, "gpl"), (2, 0, "lgpl"), (3, 0, "agpl")]
+    assert licenses.find_licenses(no_docs).count() == 0
+
+
 def test_license_wordings_of_the_documents_table(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     wordings = {"Licensed under CC BY-NC 4.0.": "creative-commons", "Released under the MIT License.": "mit", "All rights reserved.": "reserved",
