@@ -31,7 +31,7 @@ from panelcast.session import stable
 
 CAPACITY = 4096
 END_ID = 1
-CACHED_WORDS = 600_000
+CACHED_WORDS = 200_000
 _LETTERS = "a-zA-Z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF"
 _PART = re.compile(rf"[{_LETTERS}]+(?=[\x20\x09-\x0D.,!?;:|]|\Z)|[^\x20\x09-\x0D]+")
 _PLAIN = re.compile(rf"[{_LETTERS}]+")
