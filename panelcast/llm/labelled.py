@@ -43,7 +43,8 @@ def fit_on_sample(documents: DataFrame, labels: DataFrame, label: str, per_class
         model = fit(sample.column("sampled").to_pylist(), y, (share / seen * len(y))[y.astype(int)])
         return pa.table({"model": pa.array([pickle.dumps(model)])})
 
-    sample = rows.select(F.col(key).alias("key"), "sampled", "label", F.lit(0).alias("together"))
+    # An id whose rows repeat counts once, by its smallest text.
+    sample = rows.groupBy(F.col(key).alias("key"), "label").agg(F.min("sampled").alias("sampled")).withColumn("together", F.lit(0))
     learned = sample.groupBy("together").applyInArrow(learn, "model binary").first()
     return pickle.loads(learned["model"]) if learned else None
 
