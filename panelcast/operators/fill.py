@@ -4,8 +4,9 @@ A plain window keyed by station puts a whole station in one task, and an
 unkeyed fill puts the whole table in one task.  Instead the order is cut
 into buckets (for instance a station's months): each bucket is filled by
 its own small window, and the last reading of every earlier bucket is
-carried in from a per-bucket summary.  The summary has one row per bucket,
-and its own carry window runs per key (or, unkeyed, over the summary).
+carried in from a per-bucket summary.  The summary has one row per bucket.
+Its own carry runs per key; unkeyed, it runs over blocks of buckets and then
+over pairs, fours, eights, ... of blocks, so that no task sees every bucket.
 
 Backward fill after forward fill only touches leading gaps, so it is the
 first non-null value of the key, taken from the same summary.
@@ -16,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import stable
+
 
 def _order_struct(order_by: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in order_by])
@@ -29,7 +32,6 @@ def fill_gaps(
     bucket: Column | None = None,
     forward: bool = True,
     backward: bool = True,
-    group: str | None = None,
 ) -> DataFrame:
     """Replace nulls in ``cols`` by the last earlier value, then by the next later one.
 
@@ -38,10 +40,6 @@ def fill_gaps(
     ``bucket`` must never decrease along ``order_by`` within a key; it bounds
     the rows any single window task sees.  Without it each key is one window.
     A column that is null throughout a key stays null.
-    ``group`` (unkeyed fills only) names a column that is constant within a
-    bucket and never decreases along the order, e.g. the source file: the
-    carry then runs per group over its buckets, and across groups over a
-    one-row-per-group summary, so no window sees every bucket.
     """
     keys, order_by = list(keys), list(order_by)
     if not forward:
@@ -55,16 +53,14 @@ def fill_gaps(
     ordk = _order_struct(order_by)
 
     # One row per bucket: its last and first non-null value of each column.
-    extra = [F.first(group).alias(group)] if group and not keys else []
     summary = rows.groupBy(*part).agg(*(
-        extra
-        + [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), ordk)).alias(f"_last_{c}") for c in cols]
+        [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), ordk)).alias(f"_last_{c}") for c in cols]
         + [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), ordk)).alias(f"_first_{c}") for c in cols]
     ))
-    if group and not keys:
-        carry = _carry_by_group(summary, cols, b, group)
+    if not keys:
+        carry = _carry_over_blocks(summary, cols, b)
     else:
-        wk = Window.partitionBy(*keys).orderBy(b) if keys else Window.orderBy(b)
+        wk = Window.partitionBy(*keys).orderBy(b)
         carry = summary.select(
             *part,
             *[F.last(f"_last_{c}", ignorenulls=True).over(wk.rowsBetween(Window.unboundedPreceding, -1))
@@ -86,29 +82,37 @@ def fill_gaps(
     return joined.withColumns(filled).select(*df.columns)
 
 
-def _carry_by_group(s: DataFrame, cols: list[str], b: str, group: str) -> DataFrame:
-    """Carried values of an unkeyed fill, computed per group and then across groups."""
-    wg = Window.partitionBy(group).orderBy(b)
-    inner = s.select(
-        b, group,
-        *[F.last(f"_last_{c}", ignorenulls=True).over(wg.rowsBetween(Window.unboundedPreceding, -1))
-          .alias(f"_in_{c}") for c in cols])
-    per_group = s.groupBy(group).agg(
-        *[F.max_by(f"_last_{c}", F.when(F.col(f"_last_{c}").isNotNull(), F.col(b))).alias(f"_gl_{c}") for c in cols],
-        *[F.min_by(f"_first_{c}", F.when(F.col(f"_first_{c}").isNotNull(), F.col(b))).alias(f"_gf_{c}")
-          for c in cols])
-    # One row per group (e.g. per source file): the only window over all groups.
-    wa = Window.orderBy(group)
-    across = per_group.select(
-        group,
-        *[F.last(f"_gl_{c}", ignorenulls=True).over(wa.rowsBetween(Window.unboundedPreceding, -1))
-          .alias(f"_prev_{c}") for c in cols],
-        *[F.first(f"_gf_{c}", ignorenulls=True).over(wa.rowsBetween(Window.unboundedPreceding,
-                                                                   Window.unboundedFollowing))
-          .alias(f"_lead_{c}") for c in cols])
-    out = inner.join(across, group, "inner")
-    return out.select(b, *[F.coalesce(f"_in_{c}", f"_prev_{c}").alias(f"_carry_{c}") for c in cols],
-                      *[F.col(f"_lead_{c}") for c in cols])
+def _carry_over_blocks(summary: DataFrame, cols: list[str], b: str) -> DataFrame:
+    """Last value before each bucket, and first value of all, of one sequence over the whole table.
+
+    Buckets are cut into ordered blocks.  Level 0 knows the last value of each block, level 1 that of
+    each two blocks, and so on; the blocks before any block are one such span per bit of its number.
+    """
+    count = max(int(summary.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+    top = (count - 1).bit_length()
+    # Stored, so that a bucket keeps its block whenever a task runs again.
+    spread = stable(summary.repartitionByRange(count, b).withColumn("_block", F.spark_partition_id()))
+
+    def latest(value: Column, order: Column) -> Column:
+        return F.max_by(value, F.when(value.isNotNull(), order))
+
+    spans = (spread.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(top))))
+             .groupBy("_level", F.expr("shiftright(_block, _level)").alias("_span"))
+             .agg(*[latest(F.col(f"_last_{c}"), F.col(b)).alias(f"_last_{c}") for c in cols],
+                  *[F.min_by(f"_first_{c}", F.when(F.col(f"_first_{c}").isNotNull(), F.col(b))).alias(f"_lead_{c}") for c in cols]))
+    earlier = (spread.select("_block").distinct()
+               .withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(top))))
+               .withColumn("_span", F.expr("shiftright(_block, _level)"))
+               .where((F.col("_level") == top) | (F.col("_span") % 2 == 1))
+               .withColumn("_span", F.when(F.col("_level") == top, 0).otherwise(F.col("_span") - 1)))
+    before, whole = F.col("_level") < top, F.col("_level") == top
+    carried = earlier.join(spans, ["_level", "_span"]).groupBy("_block").agg(
+        *[latest(F.when(before, F.col(f"_last_{c}")), F.expr("shiftleft(_span, _level)")).alias(f"_prev_{c}") for c in cols],
+        *[F.max(F.when(whole, F.col(f"_lead_{c}"))).alias(f"_lead_{c}") for c in cols])
+    inside = Window.partitionBy("_block").orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    own = spread.select(b, "_block", *[F.last(f"_last_{c}", ignorenulls=True).over(inside).alias(f"_in_{c}") for c in cols])
+    return own.join(carried, "_block").select(
+        b, *[F.coalesce(f"_in_{c}", f"_prev_{c}").alias(f"_carry_{c}") for c in cols], *[f"_lead_{c}" for c in cols])
 
 
 def _fill_by_window(df, cols, keys, order_by, forward, backward) -> DataFrame:

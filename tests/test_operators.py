@@ -134,7 +134,7 @@ def test_shapiro_wilk_behaviour(spark, skewed):
     assert (p < 1e-4) if skewed else (p > 0.01)
 
 
-def test_unkeyed_fill_with_groups_matches_brute_force(spark):
+def test_unkeyed_fill_over_files_matches_brute_force(spark):
     rng = np.random.default_rng(11)
     rows = []
     for f in ["f1", "f2", "f3"]:
@@ -143,8 +143,24 @@ def test_unkeyed_fill_with_groups_matches_brute_force(spark):
             rows.append((f, f"2020-{1 + day // 30:02d}-{1 + day % 30:02d}", v))
     rows = [r if not (r[0] == "f2" and r[1] < "2020-02") else (r[0], r[1], None) for r in rows]
     df = spark.createDataFrame(rows, "f string, d string, v double").withColumn("o", F.concat_ws("|", "f", "d"))
-    got = fill_gaps(df, ["v"], [], ["o"], bucket=F.concat_ws("|", "f", F.substring("d", 1, 7)), group="f").collect()
+    got = fill_gaps(df, ["v"], [], ["o"], bucket=F.concat_ws("|", "f", F.substring("d", 1, 7))).collect()
     got = {(r.f, r.d): r.v for r in got}
     seq = sorted(rows)
     want = brute_fill([v for _, _, v in seq])
     assert [got[(f, d)] for f, d, _ in seq] == want
+
+
+@pytest.mark.parametrize("buckets,blocks", [(1, 8), (90, 7), (90, 1), (300, 64)])
+def test_unkeyed_fill_carries_over_many_blocks(spark, buckets, blocks):
+    """Long stretches without a reading, so that values are carried over several blocks."""
+    rng = np.random.default_rng(buckets)
+    values = [(i, float(i) if rng.random() < 0.01 and i > 50 else None, None) for i in range(3 * buckets)]
+    df = spark.createDataFrame(values, "i long, v double, never double").repartition(5)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(blocks))
+    try:
+        out = fill_gaps(df, ["v", "never"], [], ["i"], bucket=F.floor(F.col("i") / 3)).orderBy("i").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [r["v"] for r in out] == brute_fill([v for _, v, _ in values])
+    assert all(r["never"] is None for r in out)
