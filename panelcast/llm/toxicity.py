@@ -24,18 +24,18 @@ from panelcast.llm.wordarrays import Words, mix, sliced
 CUTOFF = 0.5
 
 
-def _support_vectors(z: np.ndarray, y: np.ndarray, cost: np.ndarray, steps: int = 60) -> np.ndarray:
+def _support_vectors(z: np.ndarray, y: np.ndarray, cost: np.ndarray, ridge: float = 1.0, steps: int = 60) -> np.ndarray:
     """Linear machine with squared hinge loss by Newton steps; the last weight is the offset."""
     z = np.c_[z, np.ones(len(z))]
     w = np.zeros(z.shape[1])
 
     def loss(w):
-        return (cost * np.maximum(0, 1 - y * (z @ w)) ** 2).sum() + 1e-2 * w @ w
+        return (cost * np.maximum(0, 1 - y * (z @ w)) ** 2).sum() + ridge * w @ w
 
     for _ in range(steps):
         inside = np.flatnonzero(y * (z @ w) < 1)
         weighted = z[inside] * cost[inside, None]
-        move = np.linalg.solve(z[inside].T @ weighted + np.eye(len(w)) * 1e-2, weighted.T @ y[inside]) - w
+        move = np.linalg.solve(z[inside].T @ weighted + np.eye(len(w)) * ridge, weighted.T @ y[inside]) - w
         size, now = 1.0, loss(w)
         while size > 1e-4 and loss(w + size * move) > now:
             size /= 2
