@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import parse_date
+from panelcast.operators.timeseries import lag_correlations
 from panelcast.plans import cleaning
 from panelcast.sources.tables import CASE_SCHEMA, WEATHER_SCHEMA
 
@@ -16,6 +17,11 @@ def test_station_fill_reads_the_readings_once(spark):
     assert "Join" not in plan(cleaning.fill_weather(raw))
 
 
+def test_lags_are_not_expanded_into_pairs(spark):
+    t = spark.range(2).selectExpr("id AS k", "date'2021-01-01' AS d", "1D AS v")
+    assert "collect_list" not in plan(lag_correlations(t, t, "k", "d", "v", ["v"], 2))
+
+
 def test_day_totals_deal_rows_by_region_and_day(spark):
     raw = spark.createDataFrame([], CASE_SCHEMA).union(spark.range(3).select(*[F.lit(None).cast(f.dataType) for f in CASE_SCHEMA]))
     assert "RepartitionByExpression [provincia_iso" in plan(cleaning.clean_cases(raw, raw))
