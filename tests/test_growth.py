@@ -1,11 +1,15 @@
-"""Work that must not grow faster than the deliveries, seen from the plans."""
+"""Work that must not grow faster than the deliveries: seen from the plans and from the number of batches."""
+
+import os
 
 from pyspark.sql import functions as F
 
+from panelcast import preset
 from panelcast.functions.dates import parse_date
 from panelcast.operators.timeseries import lag_correlations
 from panelcast.plans import cleaning
 from panelcast.sources.tables import CASE_SCHEMA, WEATHER_SCHEMA
+from panelcast.streaming.cases import clean_case_stream
 
 
 def plan(df) -> str:
@@ -17,19 +21,29 @@ def test_station_fill_reads_the_readings_once(spark):
     assert "Join" not in plan(cleaning.fill_weather(raw))
 
 
-def test_lags_are_not_expanded_into_pairs(spark):
-    t = spark.range(2).selectExpr("id AS k", "date'2021-01-01' AS d", "1D AS v")
-    assert "collect_list" not in plan(lag_correlations(t, t, "k", "d", "v", ["v"], 2))
-
-
 def test_day_totals_deal_rows_by_region_and_day(spark):
     raw = spark.createDataFrame([], CASE_SCHEMA).union(spark.range(3).select(*[F.lit(None).cast(f.dataType) for f in CASE_SCHEMA]))
     assert "RepartitionByExpression [provincia_iso" in plan(cleaning.clean_cases(raw, raw))
 
 
+def test_lags_are_not_expanded_into_pairs(spark):
+    t = spark.range(2).selectExpr("id AS k", "date'2021-01-01' AS d", "1D AS v")
+    assert "collect_list" not in plan(lag_correlations(t, t, "k", "d", "v", ["v"], 2))
+
+
 def test_plain_days_are_cast_and_mean_the_same(spark):
     texts = ["2020-01-01", "2020-02-30", "2020-1-01", "2020-01-1 ", "2020-01-1T", " 2020-1-01", "0000-01-01", "0001-01-01", "+202-01-01", "", None]
     days = spark.createDataFrame([(t,) for t in texts], "t string").select(
         parse_date("t", strict=False).alias("got"), F.try_to_date("t", "yyyy-MM-dd").alias("want"))
     assert "try_cast" in plan(days).lower() or "cast(t" in plan(days).lower()
     assert days.where("NOT got <=> want").count() == 0
+
+
+def test_small_deliveries_share_a_batch(spark, tmp_path):
+    source = str(tmp_path / "cases")
+    rows = [("A", "H", "0-9", "2020-01-01", i, 0, 0, 0) for i in range(6)]
+    for part in (rows[:2], rows[1:3], rows[3:5], rows[5:]):
+        spark.createDataFrame(part, CASE_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    clean_case_stream(spark, [source], str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    assert len([f for f in os.listdir(tmp_path / "checkpoint" / "commits") if f.isdigit()]) == 1
+    assert spark.read.parquet(str(tmp_path / "table")).select(*preset.CASE_COLUMNS).count() == 6
