@@ -1,6 +1,7 @@
 """Forecasters fitted tree by tree over many tasks, and models that are found again."""
 
 import datetime
+import time
 
 import numpy as np
 import pytest
@@ -81,3 +82,20 @@ def test_saved_models_score_every_month(spark, sf0001):
     tested = models.forest_fit(spark, sf0001).toPandas().merge(scored, on=keys)
     assert np.allclose(tested.prediction, tested.forest, rtol=1e-12)
     assert len(scored) >= len(tested) and preset.RATE not in scored
+
+
+def test_splits_have_the_least_absolute_error():
+    rng = np.random.default_rng(3)
+    x, y = rng.integers(0, 6, (14, 3)).astype(float), rng.integers(0, 9, 14).astype(float)
+    spread = lambda v: np.abs(v - np.median(v)).sum()
+    for tree, sample in zip(fc.grow_forest(x, y, 20, 5), (lambda r: [r.integers(0, 14, 14) for _ in range(20)])(np.random.default_rng(5)), strict=True):
+        def check(k, rows):
+            feature, threshold, left, right, value, gain = tree[k]
+            cuts = [spread(y[rows]) - spread(y[rows[low]]) - spread(y[rows[~low]])
+                    for f in range(3) for t in np.unique(x[rows, f])[:-1] for low in [x[rows, f] <= t]]
+            assert value == np.median(y[rows]) and gain == pytest.approx(max([0.0, *cuts]), abs=1e-9)
+            if feature >= 0:
+                low = x[rows, int(feature)] <= threshold
+                check(int(left), rows[low])
+                check(int(right), rows[~low])
+        check(0, sample)
