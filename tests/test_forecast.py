@@ -99,3 +99,11 @@ def test_splits_have_the_least_absolute_error():
                 check(int(left), rows[low])
                 check(int(right), rows[~low])
         check(0, sample)
+
+
+def test_many_series_fit_in_seconds():
+    x, y = fc.lag_design(np.random.default_rng(6).gamma(2.0, 50.0, 38), LAGS)
+    started = time.process_time()
+    for _ in range(3):
+        fc.grow_forest(x, y, preset.FORECAST_TREES, SEED)
+    assert time.process_time() - started < 3
