@@ -107,3 +107,13 @@ def test_many_series_fit_in_seconds():
     for _ in range(3):
         fc.grow_forest(x, y, preset.FORECAST_TREES, SEED)
     assert time.process_time() - started < 3
+
+
+def test_importances_are_stored_with_the_forests(series):
+    forests = fc.fit_forecasters(fc.series_rows(series[1], "k", 12), LAGS, TREES, SEED)
+    found = fc.lag_importances(forests).toPandas().sort_values(["key", "lag"])
+    for key, rows in found.groupby("key"):
+        x, y = fc.lag_design(np.array(series[0][key][:-12]), LAGS)
+        assert rows.lag.tolist() == list(range(1, LAGS + 1))
+        assert np.allclose(rows.importance, fc.forest_importances(fc.grow_forest(x, y, TREES, SEED), LAGS))
+    assert set(found.key) == {"a", "b"}
