@@ -47,3 +47,19 @@ def test_reports(spark, sf0001):
     assert len(back) == len(preset.TREE_GRID) * preset.N_FOLDS
     sizes = back.groupby("fold")[["n_train", "n_test"]].first()
     assert (sizes.n_train.diff().dropna() == sizes.n_test.iloc[0]).all() and sizes.n_test.nunique() == 1
+
+
+def test_cells_and_one_hot_places(spark, monkeypatch, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    monkeypatch.setattr(forest, "CELL_ROWS", 200)
+    x = np.random.default_rng(8).integers(0, 50, (900, 2))
+    table = features.one_hot_vectors(spark.createDataFrame(pd.DataFrame(
+        {"a": x[:, 0] * 1.0, "c": [f"r{i % 7}" for i in x[:, 1]], "y": x[:, 0] + 100.0 * (x[:, 1] % 7 == 3)})), "c")
+    model = forest.forest_fit(table, ["a", "one_hot"], "y", 12, 1, ["c"])
+    assert model.stages[-1].trees.select("_cell").distinct().count() > 1
+    model.write().save(str(tmp_path / "model"))
+    rows = forest.predict(PipelineModel.load(str(tmp_path / "model")), table).toPandas()
+    assert len(rows) == 900 and (rows.prediction - rows.y).abs().mean() < 1.5
+    shares = dict(forest.importances(model, ["a", "one_hot"]))
+    assert sum(shares.values()) == pytest.approx(1) and shares["one_hot"] > 0.5
