@@ -1,6 +1,7 @@
 """Work that must not grow faster than the deliveries: seen from the plans and from the number of batches."""
 
 import os
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -26,6 +27,15 @@ def test_day_totals_deal_rows_by_region_and_day(spark):
     assert "RepartitionByExpression [provincia_iso" in plan(cleaning.clean_cases(raw, raw))
 
 
+def test_codes_and_days_are_cleaned_after_adding_up(spark, tmp_path):
+    spark.createDataFrame([(" a", "H", "0-9", "2020-01-01", 2, 0, 0, 0), ("A", "H", "0-9", "2020-01-01", 3, 0, 0, 0),
+                           ("A", "M", "0-9", "2020-01-01", None, 0, 0, 0)] * 2, CASE_SCHEMA).write.parquet(str(tmp_path / "cases"))
+    days = spark.createDataFrame([("A", date(2020, 1, 1))], "provincia_iso string, fecha date")
+    joined = cleaning.weather_case_days(cleaning.distinct_cases(spark.read.parquet(str(tmp_path / "cases"))), days)
+    assert "upper(" not in plan(joined).split("RepartitionByExpression")[1].split("LogicalRDD")[0]
+    assert [(r.num_casos, r.case_rows) for r in joined.collect()] == [(5, 3)]
+
+
 def test_lags_are_not_expanded_into_pairs(spark):
     t = spark.range(2).selectExpr("id AS k", "date'2021-01-01' AS d", "1D AS v")
     assert "collect_list" not in plan(lag_correlations(t, t, "k", "d", "v", ["v"], 2))
