@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from panelcast import preset
 from panelcast.functions.dates import parse_date
+from panelcast.jobs.inputs import Inputs
 from panelcast.operators.timeseries import lag_correlations
 from panelcast.plans import cleaning
 from panelcast.sources.tables import CASE_SCHEMA, WEATHER_SCHEMA
-from panelcast.streaming.cases import clean_case_stream
+from panelcast.streaming.cases import clean_case_stream, panel_stream
 
 
 def plan(df) -> str:
@@ -36,6 +37,14 @@ def test_codes_and_days_are_cleaned_after_adding_up(spark, tmp_path):
     assert [(r.num_casos, r.case_rows) for r in joined.collect()] == [(5, 3)]
 
 
+def test_panel_stream_reads_a_batch_once(spark, tmp_path, sf0001):
+    source = str(tmp_path / "cases")
+    spark.createDataFrame([("A", "H", "0-9", "2020-01-01", i, 0, 0, 0) for i in range(6)], CASE_SCHEMA).coalesce(1).write.parquet(source)
+    inputs = Inputs(spark, sf0001)
+    query = panel_stream(spark, [source], inputs.coded_weather, inputs.population, str(tmp_path / "panel"))
+    assert sum(p.numInputRows for p in query.recentProgress) == 6
+
+
 def test_lags_are_not_expanded_into_pairs(spark):
     t = spark.range(2).selectExpr("id AS k", "date'2021-01-01' AS d", "1D AS v")
     assert "collect_list" not in plan(lag_correlations(t, t, "k", "d", "v", ["v"], 2))
