@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from .. import preset
 from ..functions.dates import parse_date, to_month
 from ..operators import profile as prof
-from ..operators.relational import union_distinct
+from ..plans.cleaning import case_fields
+from ..session import stable
 from ..sources.tables import RAW_TABLES
 from .inputs import Inputs
 from .sqlparts import CLEAN_CASES_CTE, CLEAN_WEATHER_CTE, PANEL_BASE, with_
@@ -190,9 +191,14 @@ FROM ranked WHERE k = 1 AND CAST(n AS DOUBLE) / CAST(rows AS DOUBLE) > 0.5"""
 
 def profile_cases(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every case column before cleaning (one copy of each delivered row) and after it."""
-    inp = Inputs(spark, folder)
-    stages = {"raw": union_distinct(inp.case_counts, inp.cases_over_60), "clean": inp.clean_cases}
-    parts = [prof.column_quality(df, preset.CASE_COUNT_COLUMNS).select(F.lit(stage).alias("stage"), "*") for stage, df in stages.items()]
+    raw = prof.value_frequencies(stable(Inputs(spark, folder).distinct_cases))
+    # A field is cleaned from its own value alone, so each distinct value is cleaned once.
+    fields = case_fields()
+    cleaned = [raw.where(F.col("column_name") == c).select("column_name", F.col("value").alias(c), "n").select(
+        "column_name", fields.get(c, F.col(c)).cast("string").alias("value"), "n") for c in preset.CASE_COLUMNS]
+    clean = reduce(DataFrame.unionByName, cleaned).groupBy("column_name", "value").agg(F.sum("n").alias("n"))
+    parts = [prof.frequency_quality(counts, preset.CASE_COUNT_COLUMNS).select(F.lit(stage).alias("stage"), "*")
+             for stage, counts in (("raw", raw), ("clean", stable(clean)))]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -8,6 +8,7 @@ into one row per column with ``stack``.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from pyspark.sql import types as T
 from ..session import stable
 from .quantiles import exact_quantiles
 
+FEW_DISTINCT = 100_000
+
+
 def _stack(df: DataFrame, names: list[str], exprs: list[str], out: str = "column_name, value") -> DataFrame:
     pairs = ", ".join(f"'{n}', {e}" for n, e in zip(names, exprs))
     return df.selectExpr(f"stack({len(names)}, {pairs}) AS ({out})")
@@ -250,14 +254,40 @@ def profile_table(df: DataFrame) -> DataFrame:
                       F.col("n_zeros").cast("bigint").alias("n_zeros"), "mean", "std", "min", "median", "max")
 
 
-def column_quality(df: DataFrame, measures: list[str], threshold: float = 0.5) -> DataFrame:
+def value_frequencies(df: DataFrame) -> DataFrame:
+    """``column_name, value, n``: how often each column holds each value (as text, null included), stored.
+
+    ``df`` should be stored too: each column is read and counted on its own.
+    """
+    parts = [df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit(c).alias("column_name"), F.col("value").cast("string").alias("value"), "n") for c in df.columns]
+    return stable(reduce(DataFrame.unionByName, parts))
+
+
+def _quartiles(numbers: DataFrame, few: int) -> DataFrame:
+    """``column_name, q1, median, q3`` of values ``x`` that occur ``n`` times each.
+
+    A column with at most ``few`` distinct values is one aggregate.  The others' values are summed up in
+    ordered parts first, and only the parts that hold a wanted rank are looked into.
+    """
+    shares = F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75)])
+    sizes = {r["column_name"]: r["k"] for r in numbers.groupBy("column_name").agg(F.count("x").alias("k")).collect()}
+    small = numbers.where(F.col("column_name").isin([c for c, k in sizes.items() if k <= few]))
+    found = small.groupBy("column_name").agg(F.percentile("x", shares, F.col("n")).alias("q"))
+    for c in (c for c, k in sizes.items() if k > few):
+        rows = numbers.where(F.col("column_name") == c).select(F.explode(F.expr("array_repeat(x, int(n))")).alias(c))
+        quartiles = exact_quantiles(rows, [c], [0.25, 0.5, 0.75])
+        found = found.unionByName(numbers.sparkSession.createDataFrame(list(quartiles.items()), "column_name string, q array<double>"))
+    return found.select("column_name", *[F.col("q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))])
+
+
+def frequency_quality(counts: DataFrame, measures: list[str], threshold: float = 0.5, few: int = FEW_DISTINCT) -> DataFrame:
     """One row per column: nulls, distinct values, the dominant value, and for ``measures`` zeros, moments and box-plot figures.
 
+    ``counts`` says how often each value occurs (see ``value_frequencies``); the measures hold whole numbers.
     Null counts as a value that can dominate a column; of equally frequent values the smallest text is named,
     null last.  ``low_information`` tells whether the dominant value covers more than ``threshold`` of the rows.
     """
-    df = stable(df)
-    counts = value_counts(df, df.columns, dropna=False)
     order = F.struct((-F.col("n")).alias("n"), F.col("value").isNull().alias("missing"), "value")
     found = counts.groupBy("column_name").agg(
         F.min(order).alias("top"), F.sum("n").alias("rows"), F.count("value").alias("n_distinct"),
@@ -265,15 +295,32 @@ def column_quality(df: DataFrame, measures: list[str], threshold: float = 0.5) -
     share = -F.col("top.n") / F.col("rows")
     found = found.select("column_name", (F.lit(100.0) * F.col("nulls") / F.col("rows")).alias("null_pct"), "n_distinct",
                          F.col("top.value").alias("top_value"), share.alias("top_share"), (share > threshold).alias("low_information"))
-    zeros = _stack(df.agg(*[F.count_if(F.col(c) == 0).alias(c) for c in measures]), measures, [f"`{c}`" for c in measures], "column_name, n_zeros")
-    moments = describe_numeric(df, measures).select("column_name", "mean", "std", "min", "max")
-    # One row per column in each of these.
-    for part in (zeros, moments, boxplot_stats(df, measures)):
+    numbers = counts.where(F.col("column_name").isin(measures)).withColumn("x", F.col("value").cast("double"))
+    whole, times = F.col("value").cast("decimal(38,0)"), F.col("n").cast("decimal(38,0)")
+    size, total, squares = F.sum(F.when(F.col("x").isNotNull(), times)), F.sum(whole * times), F.sum(whole * whole * times)
+    variance = (size * squares - total * total).cast("double") / (size * (size - 1)).cast("double")
+    moments = numbers.groupBy("column_name").agg(
+        F.coalesce(F.sum(F.when(F.col("x") == 0, F.col("n"))), F.lit(0)).alias("n_zeros"),
+        (total.cast("double") / size.cast("double")).alias("mean"), F.when(size >= 2, F.sqrt(variance)).alias("std"),
+        F.min("x").alias("min"), F.max("x").alias("max"))
+    quartiles = _quartiles(numbers.where("x IS NOT NULL"), few)
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    low, high = F.col("x") >= F.col("q1") - reach, F.col("x") <= F.col("q3") + reach
+    # One row per column in each of the broadcast tables.
+    boxes = numbers.where("x IS NOT NULL").join(F.broadcast(quartiles), "column_name").groupBy("column_name", "q1", "median", "q3").agg(
+        F.min(F.when(low, F.col("x"))).alias("lower_whisker"), F.max(F.when(high, F.col("x"))).alias("upper_whisker"),
+        F.sum(F.when(low & high, 0).otherwise(F.col("n"))).alias("n_outliers"))
+    for part in (moments, boxes):
         found = found.join(F.broadcast(part), "column_name", "left")
     return found.select("column_name", "null_pct", "n_distinct", "top_value", "top_share", "low_information", "n_zeros", "mean", "std",
                         "min", "q1", "median", "q3", "max", "lower_whisker", "upper_whisker", "n_outliers")
 
 
+def column_quality(df: DataFrame, measures: list[str], threshold: float = 0.5) -> DataFrame:
+    """``frequency_quality`` of a table's columns."""
+    return frequency_quality(value_frequencies(stable(df)), measures, threshold)
+
+
 def approx_quantiles(df: DataFrame, cols: list[str], probs=(0.25, 0.5, 0.75), accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles (rank error about 1/accuracy) from one mergeable-sketch pass."""
     wide = df.agg(*[F.percentile_approx(F.col(c).cast("double"), list(probs), accuracy).alias(c) for c in cols])

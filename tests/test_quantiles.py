@@ -39,3 +39,11 @@ def test_profile_table(spark):
     out = {r["column_name"]: r for r in profile.profile_table(spark.createDataFrame(rows, "c string, v double")).collect()}
     assert (out["c"]["n_missing"], out["c"]["n_distinct"], out["c"]["top_value"], out["c"]["median"]) == (1, 2, "x", None)
     assert (out["v"]["n_zeros"], out["v"]["mean"], out["v"]["median"], out["v"]["max"]) == (1, 4 / 3, 1.0, 3.0)
+
+
+def test_quality_of_many_values_equals_that_of_few(spark):
+    rows = spark.createDataFrame([(v,) for v in [0, 0, 0, 1, 2, 2, 5, 40, None]], "n long")
+    counts = profile.value_frequencies(rows)
+    few, many = (profile.frequency_quality(counts, ["n"], few=k).first() for k in (100, 2))
+    assert few == many
+    assert (few.n_distinct, few.n_zeros, few.q1, few.median, few.q3, few.upper_whisker, few.n_outliers) == (5, 3, 0.0, 1.5, 2.75, 5.0, 1)
