@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from panelcast import preset
 from panelcast.functions.dates import parse_date
-from panelcast.jobs.inputs import Inputs
 from panelcast.operators.timeseries import lag_correlations
 from panelcast.plans import cleaning
 from panelcast.sources.tables import CASE_SCHEMA, WEATHER_SCHEMA
@@ -37,12 +36,15 @@ def test_codes_and_days_are_cleaned_after_adding_up(spark, tmp_path):
     assert [(r.num_casos, r.case_rows) for r in joined.collect()] == [(5, 3)]
 
 
-def test_panel_stream_reads_a_batch_once(spark, tmp_path, sf0001):
+def test_panel_stream_reads_a_batch_once(spark, tmp_path):
     source = str(tmp_path / "cases")
     spark.createDataFrame([("A", "H", "0-9", "2020-01-01", i, 0, 0, 0) for i in range(6)], CASE_SCHEMA).coalesce(1).write.parquet(source)
-    inputs = Inputs(spark, sf0001)
-    query = panel_stream(spark, [source], inputs.coded_weather, inputs.population, str(tmp_path / "panel"))
+    weather = spark.createDataFrame([("A", date(2020, 1, 1), "Aa")], "provincia_iso string, fecha date, provincia string").withColumns(
+        {c: F.lit(1.0) for c in preset.PANEL_MEANS})
+    people = spark.createDataFrame([("Aa", date(2020, 1, 1), 100000)], "provincia string, month date, population long")
+    query = panel_stream(spark, [source], weather, people, str(tmp_path / "panel"))
     assert sum(p.numInputRows for p in query.recentProgress) == 6
+    assert [r.tasa_incidencia for r in spark.read.parquet(str(tmp_path / "panel" / "panel")).collect()] == [15.0]
 
 
 def test_lags_are_not_expanded_into_pairs(spark):
