@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.growth import incidence_rate, project_growth
 from panelcast.functions.hashing import char_bucket_sign, murmur3_32
-from panelcast.functions.numbers import parse_decimal_comma, parse_grouped_int
+from panelcast.functions.numbers import EXACT_TYPE, exact_weighted_mean, millionths, parse_decimal_comma, parse_grouped_int
 from panelcast.functions.stats import betainc, f_sf, norm_ppf_col, t_ppf, t_sf_two_sided
 from panelcast.functions.text import extract_hour, normalize_text, strip_code_prefix
 
@@ -51,6 +51,14 @@ def test_number_parsing(spark):
     assert [r.b for r in out] == [84200, 1331000, None]
 
 
+def test_millionths_are_exact(spark):
+    values = [0.1, -0.1, 1013.7, 999999.999999, -17.4, 1e-6, 5e-7, 0.1234565, 1.0000005, -2.5e-7, 123456789.123456, 99999999999.5, None]
+    x = spark.createDataFrame([(v, 10 ** 10) for v in values], "x double, w bigint")
+    assert x.where(~(F.col("x").cast(EXACT_TYPE) * 1_000_000).cast("bigint").eqNullSafe(millionths("x"))).count() == 0
+    # In millionths, 1013.7 times its weight is beyond 64 bits.
+    assert x.where("x IN (1013.7, -17.4)").agg(exact_weighted_mean("x", "w")).first()[0] == 498.15
+
+
 def test_growth_and_rate(spark):
     # Madrid of the end-to-end example: 1,000,000 growing to 1,331,000 in three years.
     g = (1.331 ** (1 / 3)) ** (1 / 12) - 1

@@ -27,6 +27,17 @@ def test_day_totals_deal_rows_by_region_and_day(spark):
     assert "RepartitionByExpression [provincia_iso" in plan(cleaning.clean_cases(raw, raw))
 
 
+def test_case_rows_are_compared_as_one_value(spark, tmp_path):
+    rows = [("A", "H", "0-9", "2020-01-01", 1, 0, 0, 0), ("A", "H", "0-9", "2020-01-01", 1, None, 0, 0), ("A", None, "0-9", "2020-01-01", 1, 0, 0, 0),
+            (None, "H", "0-9", None, 1, 0, 0, 0)]
+    spark.createDataFrame(rows * 2, CASE_SCHEMA).write.parquet(str(tmp_path / "cases"))
+    cases = spark.read.parquet(str(tmp_path / "cases"))
+    distinct = cleaning.distinct_cases(cases, cases)
+    keys = plan(distinct).split("Aggregate [")[1].split("]")[0]
+    assert keys.count(",") == 2
+    assert distinct.columns == preset.CASE_COLUMNS and sorted(map(str, map(tuple, distinct.collect()))) == sorted(map(str, rows))
+
+
 def test_codes_and_days_are_cleaned_after_adding_up(spark, tmp_path):
     spark.createDataFrame([(" a", "H", "0-9", "2020-01-01", 2, 0, 0, 0), ("A", "H", "0-9", "2020-01-01", 3, 0, 0, 0),
                            ("A", "M", "0-9", "2020-01-01", None, 0, 0, 0)] * 2, CASE_SCHEMA).write.parquet(str(tmp_path / "cases"))
