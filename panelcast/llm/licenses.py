@@ -67,36 +67,38 @@ def _pairs_of(text: str) -> list[str]:
     return [" ".join(x) for x in zip(words, words[1:], strict=False)]
 
 
-def train_families(paragraphs: DataFrame, known: list[str], copies: int = 60, ordinary: int = 3000) -> dict:
+def train_families(paragraphs: DataFrame, known: list[str], copies: int = 60, ordinary: float = 3000.0) -> dict:
     """Weights per family and the probability cutoff.
 
-    ``paragraphs`` has one column ``line``; at most ``2 * ordinary`` of its rows are used, half of them
-    to set the cutoff.  Each notice is varied in ``copies`` ways by leaving out every eighth word.
+    ``paragraphs`` has one column ``line``, and every row of it counts.  The fit sees of a line only which
+    notice pairs it holds, so lines that hold the same are one row with their number as its weight; together
+    they weigh as much as ``ordinary`` lines.  Half of the lines are kept from the fit and set the cutoff.
+    Each notice is varied in ``copies`` ways by leaving out every eighth word.
     """
     spark = paragraphs.sparkSession
     notices = F.array(*(F.struct(F.lit(f).alias("family"), F.lit(t).alias("line")) for f, ts in NOTICES.items() for t in ts))
     varied = spark.range(copies).select("id", F.explode(notices).alias("n")).select("id", "n.family", _words(F.col("n.line")).alias("w"))
     varied = varied.select("family", F.filter("w", lambda x, i: F.pmod(F.xxhash64(x, i, F.col("id")), F.lit(8)) > 0).alias("w"))
-    sample = paragraphs.select(_words(F.col("line")).alias("w")).withColumn("order", F.xxhash64("w")).orderBy("order").limit(2 * ordinary)
-    # A paragraph that holds four or more notice pairs may be a notice itself and teaches nothing about ordinary text.
-    sample = sample.select(F.lit(UNKNOWN).alias("family"), "w", F.pmod("order", F.lit(2)).alias("half")).where(F.size(word_pairs(F.col("w"), known)) < 2)
+    found = _with(_words(F.col("line")), lambda w: word_pairs(w, known))
+    lines = stable(paragraphs.groupBy(found.alias("found"), F.pmod(F.xxhash64("line"), F.lit(2)).alias("half")).agg(F.count("*").alias("lines")))
+    # A paragraph that holds two or more notice pairs may be a notice itself and teaches nothing about ordinary text.
+    lines = lines.where(F.size("found") < 2)
+    fitted_lines, kept_lines = lines.where("half = 0"), lines.where("half = 1")
+    total = fitted_lines.agg(F.sum("lines")).first()[0] or 1
     names = [UNKNOWN, *NOTICES]
     number = F.array_position(F.array(*map(F.lit, names)), F.col("family")) - 1
     vocabulary = F.array(*map(F.lit, known))
-
-    def features(rows):
-        found = word_pairs(F.col("w"), known)
-        return rows.select(number.cast("double").alias("label"), found.alias("found")).select("label", array_to_vector(
-            F.transform(vocabulary, lambda g: F.array_contains("found", g).cast("double"))).alias("features"))
-
-    blank = spark.range(200).select(F.lit(UNKNOWN).alias("family"), F.array().cast("array<string>").alias("w"))
+    blank = spark.range(1).select(F.lit(UNKNOWN).alias("family"), F.array().cast("array<string>").alias("found"), F.lit(200.0).alias("weight"))
+    examples = (varied.select("family", word_pairs(F.col("w"), known).alias("found"), F.lit(1.0).alias("weight"))
+                .unionByName(fitted_lines.select(F.lit(UNKNOWN).alias("family"), "found", (F.col("lines") * (ordinary / total)).alias("weight")))
+                .unionByName(blank))
     # The fit passes over its few thousand rows many times, so they are written once.
-    rows = stable(features(varied.unionByName(sample.where("half = 0").select("family", "w")).unionByName(blank)).coalesce(4))
-    model = LogisticRegression(family="multinomial", regParam=0.001, maxIter=60).fit(rows)
+    rows = stable(examples.select(number.cast("double").alias("label"), "weight", array_to_vector(
+        F.transform(vocabulary, lambda g: F.array_contains("found", g).cast("double"))).alias("features")).coalesce(4))
+    model = LogisticRegression(family="multinomial", regParam=0.001, maxIter=60, weightCol="weight").fit(rows)
     weights = model.coefficientMatrix.toArray()
     fitted = {"names": names, "weights": {g: weights[:, k].tolist() for k, g in enumerate(known)}, "bias": model.interceptVector.toArray().tolist()}
-    chance = family_scores(F.col("found"), fitted)["chance"]
-    highest = sample.where("half = 1").select(word_pairs(F.col("w"), known).alias("found")).agg(F.max(chance)).first()[0]
+    highest = kept_lines.agg(F.max(family_scores(F.col("found"), fitted)["chance"])).first()[0]
     return fitted | {"cutoff": max(0.5, highest or 0.0)}
 
 

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from panelcast.llm import credentials, decontamination, language_model, licenses, packing, quality, similarity, topk, toxicity, url_rules
@@ -213,6 +214,18 @@ def test_licenses(spark, docs):
     assert found == {(1, 1): "apache-2.0", (2, 0): "reserved", (5, 0): "gpl"}
 
 
+def test_license_cutoff_heeds_every_ordinary_line(spark):
+    """Among 20,000 lines a few hold one word pair of a notice by chance."""
+    known = sorted({p for notices in licenses.NOTICES.values() for n in notices for p in licenses._pairs_of(n)})
+    rare = ["rights reserved", "mozilla public", "free of"]
+    lines = spark.range(20_000).selectExpr("concat('line ', id) AS line").union(
+        spark.createDataFrame([(f"{pair} {i}",) for pair in rare for i in range(8)], "line string"))
+    model = licenses.train_families(lines, known, ordinary=50)
+    pairs = spark.createDataFrame([([p],) for p in rare if p in known], "found array<string>")
+    highest = pairs.agg(F.max(licenses.family_scores(F.col("found"), model)["chance"])).first()[0]
+    assert model["cutoff"] == pytest.approx(highest) and highest > 0.5
+
+
 def test_short_license_notices(spark, docs):
     lines = {"Licensed under CC BY-NC 4.0.": "creative-commons", "Licensed under CC BY 3.0": "creative-commons", "Released under CC BY-SA 2.5.": "creative-commons",
              "This text is CC BY-ND 4.0": "creative-commons", "Released under the MIT License.": "mit", "Released under the Apache License 2.0": "apache-2.0",
